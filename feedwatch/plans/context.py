@@ -8,8 +8,9 @@ is written or collected.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, wraps
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,18 @@ from feedwatch.sources import report_files as rf
 from feedwatch.sources.tables import Tables
 
 
+def shared(fn):
+    """A cycle-wide intermediate read by several jobs: planned once and kept (memory, then disk)
+    after its first use. All of these are per file, per link or per (feed, day), far smaller than
+    the line and mail tables they summarise."""
+
+    @wraps(fn)
+    def build(self):
+        return fn(self).persist(StorageLevel.MEMORY_AND_DISK)
+
+    return cached_property(build)
+
+
 class FeedRun:
     def __init__(self, spark: SparkSession, base: str, config: RunConfig = DEFAULT, tables: Tables | None = None):
         self.spark = spark
@@ -44,11 +57,11 @@ class FeedRun:
     def routes(self) -> DataFrame:
         return routing.route_messages(self.scan, self.t.mail_messages, self.feeds)
 
-    @cached_property
+    @shared
     def links(self) -> DataFrame:
         return links.extract_links(self.t.mail_messages, self.config.link_pattern)
 
-    @cached_property
+    @shared
     def routed(self) -> DataFrame:
         """(feed, message_id, received_at, url) of every routed message's HTML links."""
         return links.routed_links(self.routes, self.links)
@@ -82,11 +95,11 @@ class FeedRun:
     def lines(self) -> DataFrame:
         return self.t.report_lines
 
-    @cached_property
+    @shared
     def dialect(self) -> DataFrame:
         return rf.csv_dialect_profile(self.lines)
 
-    @cached_property
+    @shared
     def headers(self) -> DataFrame:
         return rf.header_locate(self.lines, self.dialect, self.config.date_token)
 
@@ -94,11 +107,11 @@ class FeedRun:
     def rows(self) -> DataFrame:
         return rf.data_rows(self.lines, self.dialect, self.headers)
 
-    @cached_property
+    @shared
     def file_dates(self) -> DataFrame:
         return rf.file_dates(self.rows)
 
-    @cached_property
+    @shared
     def latest_dates(self) -> DataFrame:
         return rf.file_latest_date(self.lines, self.file_dates)
 
@@ -106,7 +119,7 @@ class FeedRun:
     def ingest(self) -> tuple[DataFrame, DataFrame]:
         return rf.csv_ingest(self.lines, self.dialect)
 
-    @cached_property
+    @shared
     def csv_headers(self) -> DataFrame:
         """Per CSV path, the first line split by the load delimiter."""
         return rf.csv_headers(self.lines, self.dialect)
@@ -129,11 +142,11 @@ class FeedRun:
     def file_sources(self) -> DataFrame:
         return coverage.file_sources(self.feeds, self.manifest, self.file_dates)
 
-    @cached_property
+    @shared
     def coverage(self) -> DataFrame:
         return coverage.source_coverage(self.history_sources, self.file_sources)
 
-    @cached_property
+    @shared
     def inventory(self) -> DataFrame:
         return coverage.refresh_inventory(self.coverage)
 
@@ -141,7 +154,7 @@ class FeedRun:
     def summary(self) -> DataFrame:
         return coverage.coverage_summary(self.feeds, self.inventory, self.config.as_of)
 
-    @cached_property
+    @shared
     def missing(self) -> DataFrame:
         return coverage.missing_dates(self.feeds, self.inventory, self.config.cutoff, self.config.as_of)
 
@@ -150,7 +163,7 @@ class FeedRun:
     def ledger_writes(self) -> DataFrame:
         return ledger.ledger_harmonize(self.t.ledger_records, self.config.manual_prefix)
 
-    @cached_property
+    @shared
     def ledger(self) -> DataFrame:
         return ledger.ledger_import(self.t.ledger_records, self.config.manual_prefix)
 
@@ -179,7 +192,7 @@ class FeedRun:
         return audit.audit_report(self.feeds, self.sla, self.staleness, self.summary, self.preview)
 
     # ---- fetch and collection --------------------------------------------------------
-    @cached_property
+    @shared
     def fetched(self) -> DataFrame:
         return fetch.fetch_outcomes(self.t.fetch_log, self.config.fetch_attempts)
 
@@ -187,7 +200,7 @@ class FeedRun:
     def decisions(self) -> DataFrame:
         return collection.refetch_decision(self.routed, self.ledger, self.inventory, self.listing, self.feeds)
 
-    @cached_property
+    @shared
     def dated(self) -> DataFrame:
         return collection.reference_date(self.routed, self.fetched, self.latest_dates, self.feeds)
 
@@ -228,7 +241,7 @@ class FeedRun:
         return recovery.recover_gap_files(self.assigned, self.feeds, self.config.cutoff)
 
     # ---- restatement -----------------------------------------------------------------
-    @cached_property
+    @shared
     def classified(self) -> DataFrame:
         rows, _ = self.ingest
         return classify.classify_by_schema(self.csv_headers, rows)

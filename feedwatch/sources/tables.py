@@ -85,6 +85,13 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """A copy whose named tables are replaced, e.g. a ledger with this run's writes appended."""
+        t = Tables(self.spark, self.base)
+        t.__dict__.update({k: v for k, v in self.__dict__.items() if k in SCHEMAS})
+        t.__dict__.update(tables)
+        return t
+
     @cached_property
     def feed_catalog(self) -> DataFrame:
         # A fixed, small rule table: broadcast it wherever it is joined.
