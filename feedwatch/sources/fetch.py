@@ -32,7 +32,7 @@ def fetch_outcomes(log: DataFrame, max_attempts: int = 3) -> DataFrame:
         F.max_by(F.struct("attempt", "http_status", "size", "body_path", "error"), "attempt").alias("a"),
         F.count("*").alias("attempts"),
     )
-    success = (F.col("a.http_status") == 200) & (F.col("a.size") > 0)
+    success = F.coalesce((F.col("a.http_status") == 200) & (F.col("a.size") > 0), F.lit(False))
     return last.select(
         "url",
         success.alias("ok"),
