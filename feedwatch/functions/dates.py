@@ -31,34 +31,42 @@ def _month_number(abbr: Column) -> Column:
 
 
 def business_date(raw: Column) -> Column:
-    """Parse one raw cell into a business date, or null."""
+    """Parse one raw cell into a business date, or null.
+
+    Parts are taken with anchored regular expressions rather than split-and-index,
+    so malformed cells never index past the end of an array.
+    """
     v = strip_ws(raw)
     low = F.lower(v)
-    pt_day = F.regexp_extract(low, _PT_DATE, 1)
-    pt_mon = F.regexp_extract(low, _PT_DATE, 2)
-    pt_year = F.regexp_extract(low, _PT_DATE, 3)
     head = F.substring_index(v, " ", 1)
     t = F.when(head.rlike("[-/]"), head).otherwise(v)
-    dash = F.split(t, "-")
-    slash = F.split(t, "/")
+    first = F.substring_index(t, "-", 1)
+    iso = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
     first10 = F.substring(t, 1, 10)
-    iso = F.regexp_extract(first10, r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 0)
+    dash3 = r"^([^-]*)-([^-]*)-([^-]*)"
+    slash3 = r"^([^/]*)/([^/]*)/([^/]*)$"
     return (
         F.when(v.isNull() | (F.char_length(v) < 8), F.lit(None).cast("date"))
-        .when(pt_mon != "", ymd(pt_year, _month_number(pt_mon), pt_day))
         .when(
-            F.size(dash) >= 3,
-            F.when(
-                F.char_length(dash[0]) == 4,
-                ymd(F.split(iso, "-")[0], F.split(iso, "-")[1], F.split(iso, "-")[2]),
-            ).otherwise(ymd(F.substring(dash[2], 1, 4), dash[1], dash[0])),
+            low.rlike(_PT_DATE),
+            ymd(F.regexp_extract(low, _PT_DATE, 3), _month_number(F.regexp_extract(low, _PT_DATE, 2)), F.regexp_extract(low, _PT_DATE, 1)),
         )
         .when(
-            F.size(slash) == 3,
-            F.when(F.char_length(slash[0]) == 4, ymd(slash[0], slash[1], slash[2])).otherwise(
-                ymd(slash[2], slash[1], slash[0])
+            t.rlike(dash3),
+            F.when(
+                F.char_length(first) == 4,
+                ymd(F.regexp_extract(first10, iso, 1), F.regexp_extract(first10, iso, 2), F.regexp_extract(first10, iso, 3)),
+            ).otherwise(
+                ymd(F.substring(F.regexp_extract(t, dash3, 3), 1, 4), F.regexp_extract(t, dash3, 2), F.regexp_extract(t, dash3, 1))
             ),
         )
+        .when(
+            t.rlike(slash3),
+            F.when(
+                F.char_length(F.regexp_extract(t, slash3, 1)) == 4,
+                ymd(F.regexp_extract(t, slash3, 1), F.regexp_extract(t, slash3, 2), F.regexp_extract(t, slash3, 3)),
+            ).otherwise(ymd(F.regexp_extract(t, slash3, 3), F.regexp_extract(t, slash3, 2), F.regexp_extract(t, slash3, 1))),
+        )
     )
 
 
@@ -70,10 +78,10 @@ def name_date(file_name: Column) -> Column:
 
 def br_date(text: Column) -> Column:
     """A dd/MM/yyyy string as a date when it is a real date, else null."""
-    m = F.regexp_extract(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 0)
+    pat = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
     return F.when(
-        m != "",
-        ymd(F.split(m, "/")[2], F.split(m, "/")[1], F.split(m, "/")[0]),
+        text.rlike(pat),
+        ymd(F.regexp_extract(text, pat, 3), F.regexp_extract(text, pat, 2), F.regexp_extract(text, pat, 1)),
     )
 
 

@@ -105,8 +105,8 @@ def history_date_format(batch: DataFrame) -> DataFrame:
     """Each dated batch row's date in its feed's history form."""
     dated = batch.filter(F.col("data_date").isNotNull())
     hm = F.regexp_extract(F.col("raw_date"), r"(\d{1,2}):(\d{2})", 0)
-    hh = F.split(hm, ":")[0].cast("int")
-    mm = F.split(hm, ":")[1]
+    hh = F.regexp_extract(F.col("raw_date"), r"(\d{1,2}):(\d{2})", 1).try_cast("int")
+    mm = F.regexp_extract(F.col("raw_date"), r"(\d{1,2}):(\d{2})", 2)
     pm = F.upper(F.col("raw_date")).rlike(r"\bPM\b")
     am = F.upper(F.col("raw_date")).rlike(r"\bAM\b")
     hour = F.when(pm & (hh < 12), hh + 12).when(am & (hh == 12), 0).otherwise(hh)
