@@ -76,15 +76,27 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^"(?:[^"]|"")*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(text: Column, delimiter: Column) -> Column:
-    """Split on ';', ',' or tab (named by ``delimiter``); a double-quoted field may hold the delimiter."""
+def split_raw(text: Column, delimiter: Column) -> Column:
+    """Fields split on ';', ',' or tab (named by ``delimiter``), quoted fields still quoted."""
     out = None
     for d in DELIMITERS:
-        parts = F.transform(F.regexp_extract_all(text, F.lit(_field_pattern(d)), 1), unquote)
+        parts = F.regexp_extract_all(text, F.lit(_field_pattern(d)), 1)
         out = F.when(delimiter == d, parts) if out is None else out.when(delimiter == d, parts)
     return out
 
 
+def split_fields(text: Column, delimiter: Column) -> Column:
+    """Split on ';', ',' or tab (named by ``delimiter``); a double-quoted field may hold the delimiter."""
+    return F.transform(split_raw(text, delimiter), unquote)
+
+
+def only_dashes(text: Column, delimiter: Column) -> Column:
+    """Every field of the line holds only '-' and white space."""
+    return F.regexp_replace(F.regexp_replace(text, '"', ""), F.when(delimiter == "\t", "\\t").otherwise(delimiter), "").rlike(
+        r"(?U)^[\s-]*$"
+    )
+
+
 def split_plain(text: Column, delimiter: str) -> Column:
     """Plain split on one literal delimiter, without quote handling."""
     return F.split(text, "\\t" if delimiter == "\t" else delimiter, -1)

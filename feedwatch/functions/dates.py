@@ -8,7 +8,7 @@ the first that applies decides; month-first is never tried. Impossible dates
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.functions.text import strip_ws
@@ -30,16 +30,9 @@ def _month_number(abbr: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in PT_MONTHS]), abbr).cast("string")
 
 
-def business_date(raw: Column) -> Column:
-    """Parse one raw cell into a business date, or null.
-
-    Parts are taken with anchored regular expressions rather than split-and-index,
-    so malformed cells never index past the end of an array.
-    """
-    v = strip_ws(raw)
+def _date_rules(v: Column, t: Column) -> Column:
+    """The ordered date rules over the trimmed value ``v`` and its first token ``t``."""
     low = F.lower(v)
-    head = F.substring_index(v, " ", 1)
-    t = F.when(head.rlike("[-/]"), head).otherwise(v)
     first = F.substring_index(t, "-", 1)
     iso = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
     first10 = F.substring(t, 1, 10)
@@ -70,6 +63,30 @@ def business_date(raw: Column) -> Column:
     )
 
 
+def _first_token(v: Column) -> Column:
+    """The text before the first space when it holds '-' or '/', else the whole value."""
+    head = F.substring_index(v, " ", 1)
+    return F.when(head.rlike("[-/]"), head).otherwise(v)
+
+
+def business_date(raw: Column) -> Column:
+    """Parse one raw cell into a business date, or null.
+
+    Parts are taken with anchored regular expressions rather than split-and-index,
+    so malformed cells never index past the end of an array.
+    """
+    v = strip_ws(raw)
+    return _date_rules(v, _first_token(v))
+
+
+def with_business_date(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """``df`` plus column ``out`` parsed from column ``raw``, in staged projections so the
+    trimmed value and its first token are computed once per row (bulk use)."""
+    v, t = f"_{out}_v", f"_{out}_t"
+    staged = df.withColumn(v, strip_ws(F.col(raw))).withColumn(t, _first_token(F.col(v)))
+    return staged.withColumn(out, _date_rules(F.col(v), F.col(t))).drop(v, t)
+
+
 def name_date(file_name: Column) -> Column:
     """First DD-MM-YYYY in a file name, null when absent or not a real date."""
     m = F.regexp_extract(file_name, r"(\d{2})-(\d{2})-(\d{4})", 0)

@@ -114,7 +114,7 @@ def feed_universe(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -
 
 
 def csv_dialect_profile(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
-    return _run(spark, base, config).dialect
+    return _run(spark, base, config).dialect.select("path", "encoding", "has_bom", "load_delimiter", "scan_delimiter")
 
 
 def header_locate(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwatch.functions import csvtext
 from feedwatch.functions.text import strip_ws
-from feedwatch.sources.report_files import LOAD_SNIFF_CHARS, csv_lines, is_blank
+from feedwatch.sources.report_files import LOAD_SNIFF_CHARS, csv_lines, file_head, is_blank
 
 SERVICES, PRODUCTS, PACKAGES = "Consolidado de servicos", "Consolidado de produtos", "Consolidado de pacotes"
 PAYMENTS, APPOINTMENTS, EXPENSES, DAILY_STOCK = "Formas de Pagamento", "Agendamentos", "Despesas", "Estoque Diario"
@@ -90,8 +90,10 @@ def classify_by_name_or_content(paths: DataFrame, lines: DataFrame, scan_rows: i
     # Only a file's header and the next ``scan_rows`` lines matter: a per-file group limit.
     head = csv.withColumn("pos", F.row_number().over(w) - 1).filter(F.col("pos") <= scan_rows)
     decoded = head.select("path", "line_no", "pos", csvtext.decode_utf8_lenient(F.col("line")).alias("text"))
-    all_decoded = csv.select("path", "line_no", csvtext.decode_utf8_lenient(F.col("line")).alias("text"))
-    delim = _first_semicolon_within(all_decoded, LOAD_SNIFF_CHARS)
+    # Only a file's first 4,096 lines can hold one of its first 4,096 characters.
+    sniff = file_head(csv, LOAD_SNIFF_CHARS, ("path",))
+    sniff_text = sniff.select("path", "line_no", csvtext.decode_utf8_lenient(F.col("line")).alias("text"))
+    delim = _first_semicolon_within(sniff_text, LOAD_SNIFF_CHARS)
     d = decoded.join(delim, "path", "left").withColumn(
         "delim", F.when(F.coalesce("semi", F.lit(False)), ";").otherwise(",")
     )

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.functions.dates import business_date, name_date
+from feedwatch.functions.dates import name_date, with_business_date
 from feedwatch.functions.text import strip_ws
 from feedwatch.sources.tables import CLOSING_COLUMNS
 
@@ -69,12 +69,12 @@ def batch_rows(inbox: DataFrame, rows: DataFrame, classified: DataFrame, feeds:
     names = _header_names(F.col("header"))
     pos = F.array_position(names, F.lower(strip_ws(F.col("date_column"))))
     raw = F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
-    return j.select(
+    staged = j.select(
         "path", "file_name", "mtime", "line_no", "feed", "header", "cells", "date_mode", "prefix", "history_paths",
         (pos > 0).alias("has_date_column"),
         raw.alias("raw_date"),
-        business_date(raw).alias("data_date"),
     )
+    return with_business_date(staged, "raw_date", "data_date")
 
 
 def _month(c: Column) -> Column:
@@ -148,7 +148,7 @@ def run_summary(inbox: DataFrame, lines: DataFrame, rows: DataFrame, headers: Da
     )
     r = rows.join(base.select("path", "date_pos"), "path")
     raw = F.when(F.col("date_pos") > 0, F.get(F.col("cells"), (F.col("date_pos") - 1).cast("int")))
-    d = r.select("path", business_date(raw).alias("data_date"))
+    d = with_business_date(r.select("path", raw.alias("raw")), "raw", "data_date")
     month = _month(F.col("data_date"))
     stats = d.groupBy("path").agg(
         F.count("*").alias("row_count"),
@@ -184,16 +184,17 @@ def schema_align(batch: DataFrame) -> DataFrame:
     names = _header_names(F.col("header"))
     cells = F.col("cells")
     h = {k: cell(names, cells, *v) for k, v in CLOSING_FIELD_HEADERS.items()}
-    closing_day = business_date(h["closing_at"])
-    return b.select(
+    picked = b.select("path", "line_no", "feed", "file_name", "mtime", *[h[k].alias(f"_{k}") for k in h])
+    dated = with_business_date(picked, "_closing_at", "_closing_day")
+    return dated.select(
         "path", "line_no", "feed",
-        closing_day.cast("timestamp_ntz").alias("closing_at"),
-        h["entry_id"].alias("entry_id"),
-        h["item"].alias("item"),
-        strip_ws(h["professional_id"]).try_cast("bigint").alias("professional_id"),
-        h["customer"].alias("customer"),
-        _number(h["amount"]).alias("amount"),
-        strip_ws(h["quantity"]).try_cast("int").alias("quantity"),
+        F.col("_closing_day").cast("timestamp_ntz").alias("closing_at"),
+        F.col("_entry_id").alias("entry_id"),
+        F.col("_item").alias("item"),
+        strip_ws(F.col("_professional_id")).try_cast("bigint").alias("professional_id"),
+        F.col("_customer").alias("customer"),
+        _number(F.col("_amount")).alias("amount"),
+        strip_ws(F.col("_quantity")).try_cast("int").alias("quantity"),
         F.col("file_name").alias("source_file"),
         "mtime",
     )

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property, wraps
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.config import DEFAULT, RunConfig
+from feedwatch.config import DEFAULT, RunConfig, work_root
 from feedwatch.operators import audit, classify, collection, coverage, links, recovery, restatement, routing
 from feedwatch.sources import fetch, ledger, listings, mail
 from feedwatch.sources import report_files as rf
@@ -22,22 +21,37 @@ from feedwatch.sources.tables import Tables
 
 
 def shared(fn):
-    """A cycle-wide intermediate read by several jobs: planned once and kept (memory, then disk)
-    after its first use. All of these are per file, per link or per (feed, day), far smaller than
+    """A cycle-wide intermediate read by several steps: computed once, written to the shared
+    checkpoint folder and read back, which cuts its lineage. Later plans start from a small
+    scan instead of re-planning the whole derivation, and a lost executor does not force a
+    recomputation. All of these are per file, per link or per (feed, day), far smaller than
     the line and mail tables they summarise."""
 
     @wraps(fn)
     def build(self):
-        return fn(self).persist(StorageLevel.MEMORY_AND_DISK)
+        df = fn(self)
+        if not self.materialize:
+            return df
+        work_root(self.spark)
+        return df.checkpoint(eager=True)
 
     return cached_property(build)
 
 
 class FeedRun:
-    def __init__(self, spark: SparkSession, base: str, config: RunConfig = DEFAULT, tables: Tables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        config: RunConfig = DEFAULT,
+        tables: Tables | None = None,
+        materialize: bool = True,
+    ):
         self.spark = spark
         self.config = config
         self.t = tables or Tables(spark, base)
+        # Streaming micro-batches build short-lived runs; they skip the checkpoints.
+        self.materialize = materialize
 
     # ---- catalog -----------------------------------------------------------------
     @cached_property
@@ -122,7 +136,7 @@ class FeedRun:
     @shared
     def csv_headers(self) -> DataFrame:
         """Per CSV path, the first line split by the load delimiter."""
-        return rf.csv_headers(self.lines, self.dialect)
+        return rf.csv_headers(self.dialect)
 
     # ---- listings ----------------------------------------------------------------
     @cached_property
@@ -250,12 +264,12 @@ class FeedRun:
     def inbox(self) -> DataFrame:
         return restatement.inbox_files(self.listing)
 
-    @cached_property
+    @shared
     def batch(self) -> DataFrame:
         rows, _ = self.ingest
         return restatement.batch_rows(self.inbox, rows, self.classified, self.feeds)
 
-    @cached_property
+    @shared
     def aligned(self) -> DataFrame:
         return restatement.schema_align(self.batch)
 

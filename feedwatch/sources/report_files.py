@@ -2,11 +2,17 @@
 
 Input is a ``report_lines`` table (path, sheet, line_no, line bytes), one row per
 physical line of a landed file ('' as sheet for CSV, the sheet name for
-workbooks). Nothing here collects a file into one task: per-file facts are
-partial aggregates (encoding, first line, first ';'), and the only ordered step,
-the header search among a file's first six lines, is a ``row_number() <= 6``
-window that Spark turns into a per-partition group limit before the shuffle.
-A single file may hold a large share of all lines without becoming one task.
+workbooks). Nothing here collects a file into one task, because a single file
+may hold a large share of all lines:
+
+* per-file facts (encoding, first line, line count) are partial aggregates;
+* the only ordered steps look at a bounded head of each file (six lines for the
+  header search, 4,096 lines for the delimiter sniff); they are
+  ``row_number() <= n`` windows, which Spark plans as a per-partition group limit
+  before the shuffle, so a huge file ships only its head;
+* every consumer of all lines joins them once with a per-file table (one row per
+  file), which adaptive execution broadcasts while it is small and shuffles,
+  with skew splitting, when it is not.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.functions import csvtext
-from feedwatch.functions.dates import business_date
+from feedwatch.functions.dates import with_business_date
 from feedwatch.functions.text import strip_ws
 
 HEADER_SEARCH_LINES = 6
@@ -26,59 +32,72 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("sheet") == "")
 
 
+def file_head(lines: DataFrame, n: int, keys: tuple[str, ...] = ("path", "sheet")) -> DataFrame:
+    """The first ``n`` lines of each file (or sheet) with their position from 0."""
+    w = Window.partitionBy(*keys).orderBy("line_no")
+    # Filter on the row number itself so the planner limits each group before the shuffle.
+    head = lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    return head.withColumn("pos", F.col("_rn") - 1).drop("_rn")
+
+
+def _load_delimiter(csv: DataFrame, enc: DataFrame) -> DataFrame:
+    """Per path: ';' when a ';' occurs within the first 4,096 characters of the text (lines
+    joined by line feeds), else ','. Only the first 4,096 lines can matter."""
+    head = file_head(csv, LOAD_SNIFF_CHARS, ("path",)).join(enc.select("path", "encoding"), "path")
+    text = csvtext.decode(F.col("line"), F.col("encoding"))
+    w = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = head.select("path", "pos", text.alias("text")).withColumn(
+        "start", F.coalesce(F.sum(F.char_length("text") + 1).over(w), F.lit(0))
+    )
+    first_semi = offsets.filter(F.instr("text", ";") > 0).groupBy("path").agg(
+        F.min(F.col("start") + F.instr("text", ";") - 1).alias("semi_offset")
+    )
+    return first_semi.select(
+        "path", F.when(F.col("semi_offset") < LOAD_SNIFF_CHARS, ";").otherwise(",").alias("load_delimiter")
+    )
+
+
 def csv_dialect_profile(lines: DataFrame) -> DataFrame:
-    """Per CSV path: encoding, BOM, the load delimiter (';' within the first 4,096 chars, else ',')
-    and the scan delimiter (first of ';', ',', tab that splits the first line)."""
+    """Per CSV path: encoding, BOM, the load delimiter (';' within the first 4,096 chars, else ','),
+    the scan delimiter (first of ';', ',', tab that splits the first line), and the first line
+    split by the load delimiter (the header CSV ingestion uses)."""
     csv = csv_lines(lines)
     enc = csv.groupBy("path").agg(
         F.bool_and(csvtext.is_utf8(F.col("line"))).alias("all_utf8"),
         F.bool_and(csvtext.is_cp1252(F.col("line"))).alias("all_cp1252"),
         F.min_by("line", "line_no").alias("first_line"),
+        F.min("line_no").alias("first_line_no"),
     )
     enc = enc.select(
         "path",
         F.when(F.col("all_utf8"), "utf-8").when(F.col("all_cp1252"), "cp1252").otherwise("latin-1").alias("encoding"),
         csvtext.has_bom(F.col("first_line")).alias("has_bom"),
         "first_line",
+        "first_line_no",
     )
     first_text = csvtext.decode(F.col("first_line"), F.col("encoding"))
     scan = None
     for d in csvtext.DELIMITERS:
         hit = F.size(csvtext.split_fields(first_text, F.lit(d))) > 1
         scan = F.when(hit, F.lit(d)) if scan is None else scan.when(hit, F.lit(d))
-
-    decoded = csv.join(enc.select("path", "encoding"), "path").select(
-        "path", "line_no", csvtext.decode(F.col("line"), F.col("encoding")).alias("text")
-    )
-    first_semi = (
-        decoded.filter(F.instr("text", ";") > 0)
-        .groupBy("path")
-        .agg(F.min(F.struct("line_no", F.instr("text", ";").alias("pos"))).alias("semi"))
-    )
-    chars_before = (
-        decoded.join(first_semi, "path")
-        .filter(F.col("line_no") < F.col("semi.line_no"))
-        .groupBy("path")
-        .agg(F.sum(F.char_length("text") + 1).alias("chars_before"))
-    )
-    semi_offset = first_semi.join(chars_before, "path", "left").select(
-        "path", (F.coalesce("chars_before", F.lit(0)) + F.col("semi.pos") - 1).alias("semi_offset")
-    )
-    return enc.join(semi_offset, "path", "left").select(
+    load = F.coalesce(F.col("load_delimiter"), F.lit(","))
+    return enc.join(_load_delimiter(csv, enc), "path", "left").select(
         "path",
         "encoding",
         "has_bom",
-        F.when(F.col("semi_offset") < LOAD_SNIFF_CHARS, ";").otherwise(",").alias("load_delimiter"),
+        load.alias("load_delimiter"),
         scan.alias("scan_delimiter"),
+        "first_line_no",
+        csvtext.split_fields(first_text, load).alias("header"),
     )
 
 
 def decoded_lines(lines: DataFrame, dialect: DataFrame) -> DataFrame:
-    """Every line as text: CSV lines with their file's encoding, workbook rows as UTF-8."""
-    enc = dialect.select("path", "encoding")
-    joined = lines.join(enc, "path", "left")
-    encoding = F.when(F.col("sheet") == "", F.coalesce("encoding", F.lit("utf-8"))).otherwise(F.lit("utf-8"))
-    return joined.select("path", "sheet", "line_no", csvtext.decode(F.col("line"), encoding).alias("text"))
+    """Lines with their text: CSV lines in their file's encoding, workbook rows as UTF-8.
+    All input columns are kept."""
+    joined = lines.join(dialect.select("path", F.col("encoding").alias("_enc")), "path", "left")
+    encoding = F.when(F.col("sheet") == "", F.coalesce("_enc", F.lit("utf-8"))).otherwise(F.lit("utf-8"))
+    return joined.withColumn("text", csvtext.decode(F.col("line"), encoding)).drop("_enc")
 
 
 def _mentions(fields: Column, token: str) -> Column:
@@ -86,30 +105,37 @@ def _mentions(fields: Column, token: str) -> Column:
 
 
 def header_locate(lines: DataFrame, dialect: DataFrame, token: str = "data") -> DataFrame:
-    """Header line per (path, sheet): the first of the first six lines with a field containing ``token``."""
-    w = Window.partitionBy("path", "sheet").orderBy("line_no")
-    head = lines.withColumn("pos", F.row_number().over(w) - 1).filter(F.col("pos") < HEADER_SEARCH_LINES)
-    text = decoded_lines(head, dialect).join(head.select("path", "sheet", "line_no", "pos"), ["path", "sheet", "line_no"])
-    no_delim = ~F.col("text").rlike("[;,\t]")
+    """Header line per (path, sheet): the first of the first six lines with a field containing ``token``.
+
+    A delimiter qualifies when it splits the line and a field contains the token;
+    ';', ',' and tab are tried in that order. A line with none of them qualifies
+    as a single field."""
+    text = decoded_lines(file_head(lines, HEADER_SEARCH_LINES), dialect)
+    keys = ["path", "sheet", "line_no", "pos"]
+    names = {";": "semi", ",": "comma", "\t": "tab"}
+    # Staged projections: each split and each flag array is computed once per line.
+    split = text.select(
+        *keys, (~F.col("text").rlike("[;,\t]")).alias("no_delim"),
+        *[csvtext.split_fields(F.col("text"), F.lit(d)).alias(f"f_{n}") for d, n in names.items()],
+    )
+    flagged = split.select(
+        *keys, "no_delim", *[f"f_{n}" for n in names.values()],
+        *[F.array_position(_mentions(F.col(f"f_{n}"), token), True).cast("int").alias(f"p_{n}") for n in names.values()],
+    )
     cand = None
-    for d in csvtext.DELIMITERS:
-        fields = csvtext.split_fields(F.col("text"), F.lit(d))
-        flags = _mentions(fields, token)
-        qualifies = F.exists(flags, lambda x: x) & ((F.size(fields) > 1) | no_delim)
+    for d, n in names.items():
+        qualifies = (F.col(f"p_{n}") > 0) & ((F.size(f"f_{n}") > 1) | F.col("no_delim"))
         hit = F.struct(
             F.lit(d).alias("delimiter"),
-            (F.array_position(flags, True) - 1).cast("int").alias("date_pos"),
-            strip_ws(F.get(fields, F.array_position(flags, True).cast("int") - 1)).alias("date_column"),
+            (F.col(f"p_{n}") - 1).alias("date_pos"),
+            strip_ws(F.get(F.col(f"f_{n}"), F.col(f"p_{n}") - 1)).alias("date_column"),
         )
         cand = F.when(qualifies, hit) if cand is None else cand.when(qualifies, hit)
-    q = text.select("path", "sheet", "line_no", "pos", cand.alias("h"))
-    found = (
-        q.filter(F.col("h").isNotNull())
-        .groupBy("path", "sheet")
-        .agg(F.min_by(F.struct("line_no", "pos", "h"), "line_no").alias("m"))
+    q = flagged.select(*keys, cand.alias("h"))
+    found = q.groupBy("path", "sheet").agg(
+        F.min_by(F.when(F.col("h").isNotNull(), F.struct("line_no", "pos", "h")), F.when(F.col("h").isNotNull(), F.col("line_no"))).alias("m")
     )
-    keys = head.select("path", "sheet").distinct()
-    return keys.join(found, ["path", "sheet"], "left").select(
+    return found.select(
         "path",
         "sheet",
         F.col("m.line_no").alias("header_line_no"),
@@ -121,20 +147,26 @@ def header_locate(lines: DataFrame, dialect: DataFrame, token: str = "data") ->
 
 
 def data_rows(lines: DataFrame, dialect: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines after each header, split by the header's delimiter, with the raw date cell."""
-    h = headers.filter(F.col("header_line_no").isNotNull()).select(
-        "path", "sheet", "header_line_no", "delimiter", "date_pos"
+    """Data lines after each header, split by the header's delimiter, with the raw date cell.
+    One join of all lines with a per-(path, sheet) table."""
+    info = (
+        headers.filter(F.col("header_line_no").isNotNull())
+        .select("path", "sheet", "header_line_no", "delimiter", "date_pos")
+        .join(dialect.select("path", "encoding"), "path", "left")
     )
-    body = lines.join(h, ["path", "sheet"]).filter(F.col("line_no") > F.col("header_line_no"))
-    text = decoded_lines(body.select("path", "sheet", "line_no", "line"), dialect).join(
-        body.select("path", "sheet", "line_no", "delimiter", "date_pos"), ["path", "sheet", "line_no"]
+    body = lines.join(info, ["path", "sheet"]).filter(F.col("line_no") > F.col("header_line_no"))
+    encoding = F.when(F.col("sheet") == "", F.coalesce("encoding", F.lit("utf-8"))).otherwise(F.lit("utf-8"))
+    text = body.select(
+        "path", "sheet", "line_no", "delimiter", "date_pos", csvtext.decode(F.col("line"), encoding).alias("text")
     )
-    fields = csvtext.split_fields(F.col("text"), F.col("delimiter"))
-    return text.select(
+    # Only the date cell is unquoted; no per-field lambda runs over every line.
+    raw = csvtext.unquote(F.get(csvtext.split_raw(F.col("text"), F.col("delimiter")), F.col("date_pos")))
+    with_raw = text.select(
         "path", "sheet", "line_no", "text",
-        fields.alias("fields"),
-        F.get(fields, F.col("date_pos")).alias("raw_value"),
-    ).withColumn("data_date", business_date(F.col("raw_value")))
+        raw.alias("raw_value"),
+        csvtext.only_dashes(F.col("text"), F.col("delimiter")).alias("dash_only"),
+    )
+    return with_business_date(with_raw, "raw_value", "data_date")
 
 
 def normalize_dates(rows: DataFrame) -> DataFrame:
@@ -176,7 +208,14 @@ def rejected_files(headers: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def file_dates(rows: DataFrame) -> DataFrame:
-    return rows.filter(F.col("data_date").isNotNull()).select("path", "data_date").distinct()
+    """Distinct (path, data_date) over dated rows.
+
+    The null test is on the aggregate (a group of null dates counts none), not a
+    filter on ``data_date``: the optimizer would push such a filter below the
+    projections and inline the whole date expression into it once per reference.
+    """
+    groups = rows.groupBy("path", "data_date").agg(F.count("data_date").alias("_n"))
+    return groups.filter(F.col("_n") > 0).select("path", "data_date")
 
 
 def file_latest_date(lines: DataFrame, dates: DataFrame) -> DataFrame:
@@ -194,8 +233,7 @@ def half_up_pct(part: Column, whole: Column) -> Column:
 
 
 def file_date_profile(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    field_is_dash = F.forall(F.col("fields"), lambda f: f.rlike(r"(?U)^[\s-]*$"))
-    kept = rows.filter(~is_blank(F.col("text")) & ~field_is_dash)
+    kept = rows.filter(~is_blank(F.col("text")) & ~F.col("dash_only"))
     agg = kept.groupBy("path", "sheet").agg(
         F.min("data_date").alias("min_date"),
         F.max("data_date").alias("max_date"),
@@ -212,46 +250,34 @@ def file_date_profile(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _csv_split(lines: DataFrame, dialect: DataFrame) -> DataFrame:
-    d = dialect.select("path", "encoding", "load_delimiter")
-    text = csv_lines(lines).join(d, "path").select(
-        "path", "line_no", "load_delimiter",
-        csvtext.decode(F.col("line"), F.col("encoding")).alias("text"),
-    )
-    return text.withColumn("fields", csvtext.split_fields(F.col("text"), F.col("load_delimiter")))
-
-
-def csv_headers(lines: DataFrame, dialect: DataFrame) -> DataFrame:
+def csv_headers(dialect: DataFrame) -> DataFrame:
     """Per CSV path: the first line (lowest line_no) split by the load delimiter."""
-    return _csv_split(lines, dialect).groupBy("path").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("fields", "line_no").alias("header"),
-    )
+    return dialect.select("path", F.col("first_line_no").alias("header_line_no"), "header")
 
 
 def csv_ingest(lines: DataFrame, dialect: DataFrame) -> tuple[DataFrame, DataFrame]:
     """CSV rows under their first-line header: (rows, rejects).
 
     Lines with more fields than the header are rejected; shorter ones are padded
-    with nulls; empty fields are null; blank lines are skipped.
+    with nulls; empty fields are null; blank lines are skipped. One join of the
+    lines with the per-file dialect, which already holds the split header.
     """
-    split = _csv_split(lines, dialect)
-    header = split.groupBy("path").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("fields", "line_no").alias("header"),
-    )
+    d = dialect.select("path", "encoding", "load_delimiter", "first_line_no", "header")
     body = (
-        split.join(header, "path")
-        .filter((F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("text")))
-        .withColumn("n", F.size("header"))
+        csv_lines(lines).join(d, "path")
+        .filter(F.col("line_no") > F.col("first_line_no"))
+        .select("path", "line_no", "load_delimiter", "header", csvtext.decode(F.col("line"), F.col("encoding")).alias("text"))
+        .filter(~is_blank(F.col("text")))
+    )
+    split = body.select(
+        "path", "line_no", "header", F.size("header").alias("n"),
+        csvtext.split_fields(F.col("text"), F.col("load_delimiter")).alias("fields"),
     )
     padded = F.transform(
         F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.nullif(F.get(F.col("fields"), i), F.lit(""))
     )
-    rows = body.filter(F.size("fields") <= F.col("n")).select(
-        "path", "line_no", padded.alias("cells"), "header"
-    )
-    rejects = body.filter(F.size("fields") > F.col("n")).select(
+    rows = split.filter(F.size("fields") <= F.col("n")).select("path", "line_no", padded.alias("cells"), "header")
+    rejects = split.filter(F.size("fields") > F.col("n")).select(
         "path", "line_no", F.lit("too_many_fields").alias("reason")
     )
     return rows, rejects
