@@ -51,16 +51,15 @@ def extract_links(messages: DataFrame, pattern: str = L.OBJECT_LINK_PATTERN) ->
     )
     cleaned = raw.select("message_id", "text_body", _clean(F.col("html_raw")).alias("html_clean"))
     html_links = cleaned.select("message_id", "text_body", _maximal(F.col("html_clean")).alias("html_links"))
-    from_html = html_links.filter(F.size("html_links") > 0).select(
-        "message_id", F.explode("html_links").alias("url"), F.lit(False).alias("from_text")
+    # No filter on the derived arrays: the optimizer would inline the whole extraction into it.
+    text_clean = html_links.select(
+        "message_id", "html_links",
+        F.when(F.size("html_links") == 0, _clean(_pattern_matches(F.col("text_body"), pattern))).alias("text_clean"),
     )
-    text_only = html_links.filter(F.size("html_links") == 0).select(
-        "message_id", _clean(_pattern_matches(F.col("text_body"), pattern)).alias("t")
-    )
-    from_text = text_only.select("message_id", _maximal(F.col("t")).alias("t")).select(
-        "message_id", F.explode("t").alias("url"), F.lit(True).alias("from_text")
-    )
-    return from_html.unionByName(from_text)
+    both = text_clean.select("message_id", "html_links", _maximal(F.col("text_clean")).alias("text_links"))
+    use_text = F.size("html_links") == 0
+    urls = F.when(use_text, F.col("text_links")).otherwise(F.col("html_links"))
+    return both.select("message_id", F.explode(urls).alias("url"), use_text.alias("from_text"))
 
 
 def object_link_filter(links: DataFrame, pattern: str = L.OBJECT_LINK_PATTERN) -> DataFrame:
