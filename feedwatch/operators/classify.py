@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.functions import csvtext
@@ -86,9 +86,8 @@ def classify_by_name_or_content(paths: DataFrame, lines: DataFrame, scan_rows: i
     ``paths`` holds (path, file_name) of the files to classify.
     """
     csv = csv_lines(lines)
-    w = Window.partitionBy("path").orderBy("line_no")
     # Only a file's header and the next ``scan_rows`` lines matter: a per-file group limit.
-    head = csv.withColumn("pos", F.row_number().over(w) - 1).filter(F.col("pos") <= scan_rows)
+    head = file_head(csv, scan_rows + 1, ("path",))
     decoded = head.select("path", "line_no", "pos", csvtext.decode_utf8_lenient(F.col("line")).alias("text"))
     # Only a file's first 4,096 lines can hold one of its first 4,096 characters.
     sniff = file_head(csv, LOAD_SNIFF_CHARS, ("path",))

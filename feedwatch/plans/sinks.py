@@ -1,8 +1,9 @@
 """Writers: landed payloads, consolidated history, ledger writes, coverage snapshots, exports.
 
 All writers take their destination as an argument. History is partitioned by
-(feed, data_date) and rewritten with dynamic partition overwrite, so a
-restatement touches only the dates it restates. The ledger is append-only.
+(feed, month) and rewritten with dynamic partition overwrite, so a restatement
+rewrites only the months holding the dates it restates, and within them changes
+only those dates. The ledger is append-only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwatch.config import DEFAULT, RunConfig, new_work_dir
+from feedwatch.config import DEFAULT, RunConfig, new_work_dir, work_root
 from feedwatch.operators import audit
 from feedwatch.plans.context import FeedRun
 from feedwatch.sources.tables import CLOSING_COLUMNS, CLOSING_HISTORY, LEDGER_RECORDS
@@ -44,31 +45,52 @@ def landed_listing(spark: SparkSession, dest: str, listed_at: datetime) -> DataF
     )
 
 
+def _month(c):
+    return F.trunc(F.to_date(c), "month")
+
+
 def publish_history(history: DataFrame, dest: str) -> None:
-    """Write a full history table partitioned by (feed, data_date)."""
+    """Write a full history table partitioned by (feed, month of the business date)."""
     (
         history.select(*CLOSING_COLUMNS)
-        .withColumn("data_date", F.to_date("closing_at"))
-        .repartition("feed", "data_date")
-        .write.mode("overwrite").partitionBy("feed", "data_date").parquet(dest)
+        .withColumn("month", _month("closing_at"))
+        .repartition("feed", "month")
+        .write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
     )
 
 
 def history_write(spark: SparkSession, counted: DataFrame, dest: str) -> DataFrame:
-    """Replace the batch's (feed, date) partitions with its deduplicated rows; other dates are untouched."""
-    rows = counted.select(*CLOSING_COLUMNS).dropDuplicates(CLOSING_COLUMNS).withColumn("data_date", F.to_date("closing_at"))
+    """Replace the batch's (feed, date) rows with its deduplicated rows.
+
+    Only the (feed, month) partitions holding a batch date are rewritten: their
+    rows of other dates are carried over unchanged. The new contents are
+    checkpointed before the write, so the job never reads the partitions it is
+    overwriting.
+    """
+    rows = counted.select(*CLOSING_COLUMNS).dropDuplicates(CLOSING_COLUMNS)
+    dates = rows.select("feed", F.to_date("closing_at").alias("_d")).distinct()
+    months = dates.select("feed", _month("_d").alias("month")).distinct()
+    current = _read_partitioned(spark, dest).join(months, ["feed", "month"], "left_semi")
+    kept = current.withColumn("_d", F.to_date("closing_at")).join(dates, ["feed", "_d"], "left_anti").drop("_d")
+    new = kept.select(*CLOSING_COLUMNS).unionByName(rows).withColumn("month", _month("closing_at"))
+    work_root(spark)
+    new = new.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.repartition("feed", "data_date").write.mode("overwrite").partitionBy("feed", "data_date").parquet(dest)
+        new.repartition("feed", "month").write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return read_history(spark, dest)
 
 
+def _read_partitioned(spark: SparkSession, dest: str) -> DataFrame:
+    schema = T.StructType(CLOSING_HISTORY.fields + [T.StructField("month", T.DateType())])
+    return spark.read.schema(schema).parquet(dest)
+
+
 def read_history(spark: SparkSession, dest: str) -> DataFrame:
-    schema = T.StructType(CLOSING_HISTORY.fields + [T.StructField("data_date", T.DateType())])
-    return spark.read.schema(schema).parquet(dest).select(*CLOSING_COLUMNS)
+    return _read_partitioned(spark, dest).select(*CLOSING_COLUMNS)
 
 
 def append_ledger(writes: DataFrame, dest: str) -> None:
@@ -129,10 +151,22 @@ def write_open_month_exports(batch: DataFrame, exports: DataFrame, dest: str, de
     """One UTF-8 CSV with header per (feed, month), under a folder named by the export file name."""
     rows = batch.filter(F.col("data_date").isNotNull()).withColumn("month", F.trunc("data_date", "month")).drop("file_name")
     named = rows.join(exports.select("feed", "month", "file_name"), ["feed", "month"])
-    out = named.select(
-        "file_name", F.array_join(F.transform("cells", lambda c: F.coalesce(c, F.lit(""))), delimiter).alias("value")
+
+    def joined(arr):
+        return F.array_join(F.transform(arr, lambda c: F.coalesce(c, F.lit(""))), delimiter)
+
+    body = named.select("file_name", F.lit(1).alias("_o"), "path", "line_no", joined(F.col("cells")).alias("value"))
+    head = named.groupBy("file_name").agg(F.first("header").alias("header")).select(
+        "file_name", F.lit(0).alias("_o"), F.lit("").alias("path"), F.lit(-1).cast("bigint").alias("line_no"),
+        joined(F.col("header")).alias("value"),
+    )
+    (
+        head.unionByName(body)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "_o", "path", "line_no")
+        .select("file_name", "value")
+        .write.mode("overwrite").partitionBy("file_name").text(dest)
     )
-    out.write.mode("overwrite").partitionBy("file_name").text(dest)
 
 
 def write_audit_tables(run: FeedRun, dest: str) -> None:

@@ -188,3 +188,25 @@ def test_header_search_and_csv_rows(spark):
     assert {r.line_no for r in rejects.collect()} == {2, 3, 4, 5, 6}
     # The first line is the header, so only the one-field preamble line fits under it.
     assert [r.line_no for r in got.collect()] == [1]
+
+
+def test_history_write_touches_only_batch_dates(spark, tmp_path):
+    from feedwatch.plans import sinks
+
+    cols = "feed string, closing_at timestamp_ntz, entry_id string, item string, professional_id long, customer string, amount double, quantity int, source_file string"
+    t1, t2, t3 = dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 2), dt.datetime(2026, 5, 7)
+    hist = spark.createDataFrame(
+        [("s", t1, "a", "i", 1, "c", 1.0, 1, "h"), ("s", t2, "b", "i", 1, "c", 1.0, 1, "h"),
+         ("s", t2, "b", "i", 1, "c", 1.0, 1, "h"), ("s", t3, "c", "i", 1, "c", 1.0, 1, "h"),
+         ("s", None, "z", "i", 1, "c", 1.0, 1, "h")], cols)
+    batch = spark.createDataFrame(
+        [("s", t1, "d", "i", 1, "c", 2.0, 1, "b"), ("s", t1, "d", "i", 1, "c", 2.0, 1, "b")], cols)
+    dest = str(tmp_path / "history")
+    sinks.publish_history(hist, dest)
+    first = sinks.history_write(spark, batch, dest).collect()
+    got = sorted(((r.closing_at, r.entry_id) for r in first), key=repr)
+    # The batch date holds the batch rows once; other dates keep their rows, duplicates included.
+    assert got == sorted([(t1, "d"), (t2, "b"), (t2, "b"), (t3, "c"), (None, "z")], key=repr)
+    # Writing the same batch again changes nothing.
+    again = sinks.history_write(spark, batch, dest).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, first), key=repr)
