@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedwatch.functions import links as L
 from feedwatch.functions.text import strip_ws
-from feedwatch.sources.mail import distinct_messages
 
 _COMMENTS_AND_SCRIPTS = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 _HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
@@ -38,7 +37,9 @@ def _pattern_matches(text: Column, pattern: str) -> Column:
 def extract_links(messages: DataFrame, pattern: str = L.OBJECT_LINK_PATTERN) -> DataFrame:
     """Distinct maximal links per message: anchors plus object-store matches in the HTML; when the
     HTML gives none, object-store matches in the plain text (``from_text``)."""
-    msgs = distinct_messages(messages).select("message_id", "html_body", "text_body")
+    # Exported copies of a message are identical rows, so links are extracted row by row and
+    # only the narrow (message_id, url) rows are deduplicated: mail bodies never cross a shuffle.
+    msgs = messages.select("message_id", "html_body", "text_body")
     # Each stage is its own projection so no regex pass is evaluated twice per message.
     stripped = F.regexp_replace(F.coalesce(F.col("html_body"), F.lit("")), _COMMENTS_AND_SCRIPTS, "")
     raw = msgs.select(
@@ -59,7 +60,8 @@ def extract_links(messages: DataFrame, pattern: str = L.OBJECT_LINK_PATTERN) ->
     both = text_clean.select("message_id", "html_links", _maximal(F.col("text_clean")).alias("text_links"))
     use_text = F.size("html_links") == 0
     urls = F.when(use_text, F.col("text_links")).otherwise(F.col("html_links"))
-    return both.select("message_id", F.explode(urls).alias("url"), use_text.alias("from_text"))
+    out = both.select("message_id", F.explode(urls).alias("url"), use_text.alias("from_text"))
+    return out.dropDuplicates(["message_id", "url"])
 
 
 def object_link_filter(links: DataFrame, pattern: str = L.OBJECT_LINK_PATTERN) -> DataFrame:
