@@ -75,8 +75,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's task slots when its scan yields fewer splits than slots.
+
+    A Parquet row group is never split, so a small export written as one row group
+    scans as one task, and every regular expression over its rows then runs on one
+    core. A large table already scans as many splits and is returned unchanged;
+    only a scan smaller than the cluster pays the (small) round-robin exchange.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 class Tables:
-    """Lazy access to the input tables under one base folder."""
+    """Lazy access to the input tables under one base folder.
+
+    The tables whose rows carry the costly per-row work (mail bodies, report lines,
+    history rows) are spread over all task slots when their scan is smaller than
+    the cluster; see :func:`spread_scan`."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -103,7 +122,7 @@ class Tables:
 
     @cached_property
     def mail_messages(self) -> DataFrame:
-        return self._read("mail_messages")
+        return spread_scan(self._read("mail_messages"))
 
     @cached_property
     def ledger_records(self) -> DataFrame:
@@ -119,12 +138,12 @@ class Tables:
 
     @cached_property
     def report_lines(self) -> DataFrame:
-        return self._read("report_lines")
+        return spread_scan(self._read("report_lines"))
 
     @cached_property
     def closing_history(self) -> DataFrame:
-        return self._read("closing_history")
+        return spread_scan(self._read("closing_history"))
 
     @cached_property
     def appointment_history(self) -> DataFrame:
-        return self._read("appointment_history")
+        return spread_scan(self._read("appointment_history"))
