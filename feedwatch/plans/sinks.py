@@ -20,12 +20,25 @@ from feedwatch.plans.context import FeedRun
 from feedwatch.sources.tables import CLOSING_COLUMNS, CLOSING_HISTORY, LEDGER_RECORDS
 
 
+def rebalanced(*keys: str):
+    """Cluster rows by the output partition keys before a partitioned write.
+
+    A rebalance, unlike ``repartition(keys)``, lets adaptive execution split a key
+    that holds a large share of the rows over several writer tasks (one file each)
+    and merge small keys, so a hot feed or month does not become one task."""
+
+    def apply(df: DataFrame) -> DataFrame:
+        return df.hint("rebalance", *[F.col(k) for k in keys])
+
+    return apply
+
+
 def landing_write(stored: DataFrame, lines: DataFrame, dest: str) -> DataFrame:
     """Store each accepted payload (its lines) under feed / ref_date with its canonical file name."""
     payload = stored.select("feed", "ref_date", "file_name", "url", F.col("body_path").alias("path")).join(lines, "path")
     (
         payload.select("feed", "ref_date", "file_name", "url", "sheet", "line_no", "line")
-        .repartition("feed", "ref_date")
+        .transform(rebalanced("feed", "ref_date"))
         .write.mode("append").partitionBy("feed", "ref_date").parquet(dest)
     )
     return payload
@@ -54,7 +67,7 @@ def publish_history(history: DataFrame, dest: str) -> None:
     (
         history.select(*CLOSING_COLUMNS)
         .withColumn("month", _month("closing_at"))
-        .repartition("feed", "month")
+        .transform(rebalanced("feed", "month"))
         .write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
     )
 
@@ -78,7 +91,7 @@ def history_write(spark: SparkSession, counted: DataFrame, dest: str) -> DataFra
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        new.repartition("feed", "month").write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
+        new.transform(rebalanced("feed", "month")).write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return read_history(spark, dest)
