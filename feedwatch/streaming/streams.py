@@ -132,11 +132,12 @@ def _coverage_run(spark: SparkSession, base: str, config: RunConfig, work: str)
         def after(batch_id: int) -> None:
             if name != "report_lines":
                 return
-            state = _state_tables(spark, base, work, ["report_lines"])
-            run = FeedRun(spark, base, config, state)
+            # A file's dates depend on its own lines only, so the refresh reads the
+            # accumulated lines of the files this batch touched, not all lines so far.
             touched = spark.read.parquet(f"{work}/state/report_lines").filter(F.col(BATCH) == batch_id).select("path").distinct()
-            dates = run.file_dates.join(touched, "path", "left_semi")
-            append_batch(dates.join(touched, "path", "right").select("path", "data_date"), batch_id, dates_dest)
+            lines = read_state(spark, f"{work}/state/report_lines", "report_lines").join(touched, "path", "left_semi")
+            run = FeedRun(spark, base, config, Tables(spark, base).replaced(report_lines=lines), materialize=False)
+            append_batch(run.file_dates.join(touched, "path", "right").select("path", "data_date"), batch_id, dates_dest)
         return after
 
     for name in ("landed_files", "report_lines"):
