@@ -31,9 +31,9 @@ def _cp1252_tables() -> tuple[str, str, list[int]]:
 
 C1_FROM, C1_TO, CP1252_UNDEFINED = _cp1252_tables()
 
-# A hex dump holds an undefined Windows-1252 byte when one of these pairs sits
-# at an even offset.
-_UNDEFINED_HEX = r"^(?:..)*?(?:" + "|".join(f"{b:02X}" for b in CP1252_UNDEFINED) + ")"
+# Latin-1 decoding maps each byte to the character with the same code, so a line
+# holds an undefined Windows-1252 byte exactly when its Latin-1 text holds one of these.
+_UNDEFINED_CHARS = "[" + "".join(f"\\x{b:02X}" for b in CP1252_UNDEFINED) + "]"
 
 BOM = "﻿"
 
@@ -43,7 +43,7 @@ def is_utf8(line: Column) -> Column:
 
 
 def is_cp1252(line: Column) -> Column:
-    return ~F.hex(line).rlike(_UNDEFINED_HEX)
+    return ~F.decode(line, "ISO-8859-1").rlike(_UNDEFINED_CHARS)
 
 
 def has_bom(line: Column) -> Column:

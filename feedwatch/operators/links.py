@@ -21,13 +21,19 @@ def _decode_entities(c: Column) -> Column:
 
 
 def _clean(arr: Column) -> Column:
+    """Decoded, trimmed, non-empty links, distinct and sorted (the order :func:`_maximal` needs)."""
     cleaned = F.transform(arr, lambda u: strip_ws(_decode_entities(u)))
-    return F.array_distinct(F.filter(cleaned, lambda u: u.isNotNull() & (u != "")))
+    return F.array_sort(F.array_distinct(F.filter(cleaned, lambda u: u.isNotNull() & (u != ""))))
 
 
 def _maximal(arr: Column) -> Column:
-    """Drop a link that is a strict prefix of another link of the same message."""
-    return F.filter(arr, lambda u: ~F.exists(arr, lambda v: (v != u) & v.startswith(u)))
+    """Drop a link that is a strict prefix of another link of the same message.
+
+    ``arr`` is a sorted distinct array (a column, not an expression, so the lambda does not
+    re-sort it per element). In sorted order the links extending ``u`` follow ``u`` directly,
+    so ``u`` is a strict prefix of another link exactly when the next link starts with it:
+    one sort per message instead of comparing every pair of its links."""
+    return F.filter(arr, lambda u, i: ~F.coalesce(F.get(arr, i + 1).startswith(u), F.lit(False)))
 
 
 def _pattern_matches(text: Column, pattern: str) -> Column:

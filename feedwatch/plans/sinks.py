@@ -169,7 +169,8 @@ def write_open_month_exports(batch: DataFrame, exports: DataFrame, dest: str, de
         return F.array_join(F.transform(arr, lambda c: F.coalesce(c, F.lit(""))), delimiter)
 
     body = named.select("file_name", F.lit(1).alias("_o"), "path", "line_no", joined(F.col("cells")).alias("value"))
-    head = named.groupBy("file_name").agg(F.first("header").alias("header")).select(
+    # The header of the newest contributing file, as for the files that win a date.
+    head = named.groupBy("file_name").agg(F.max_by("header", F.struct("mtime", "path")).alias("header")).select(
         "file_name", F.lit(0).alias("_o"), F.lit("").alias("path"), F.lit(-1).cast("bigint").alias("line_no"),
         joined(F.col("header")).alias("value"),
     )

@@ -131,3 +131,36 @@ def test_quoted_split_and_decoding(spark):
 def test_bom_is_dropped(spark, line, enc):
     df = spark.createDataFrame([(bytearray(line),)], "line binary")
     assert df.select(csvtext.decode(F.col("line"), F.lit(enc))).first()[0] == "Data;X"
+
+
+def _decodes_as_cp1252(b: bytes) -> bool:
+    try:
+        b.decode("cp1252")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+def test_cp1252_check_agrees_with_the_codec(spark):
+    # Every single byte, plus lines that hide an undefined byte after valid text or at an odd offset.
+    lines = [bytes([b]) for b in range(256)] + [b"Data;Valor\x81", b"a\x8d", b"ab\x90c", b"\x9d\x9d", b"", b"Posi\xe7\xe3o;1"]
+    df = spark.createDataFrame([(bytearray(x),) for x in lines], "line binary")
+    got = [r[0] for r in df.select(csvtext.is_cp1252(F.col("line"))).collect()]
+    assert got == [_decodes_as_cp1252(x) for x in lines]
+
+
+def test_maximal_links_agree_with_pairwise_check(spark):
+    import random
+
+    from feedwatch.operators.links import _clean, _maximal
+
+    rng = random.Random(7)
+    # Short strings over a tiny alphabet, so prefixes, repeats and empty strings are common.
+    arrays = [[ "".join(rng.choice("ab/") for _ in range(rng.randint(0, 5))) for _ in range(rng.randint(0, 12))]
+              for _ in range(300)] + [[], ["x"], ["x", "x"], ["a", "ab", "abc", "b"]]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, a array<string>")
+    got = {r.i: sorted(r.m) for r in df.select("i", _clean(F.col("a")).alias("c")).select("i", _maximal(F.col("c")).alias("m")).collect()}
+    for i, a in enumerate(arrays):
+        links = {u for u in a if u.strip()}
+        want = sorted(u for u in links if not any(v != u and v.startswith(u) for v in links))
+        assert got[i] == want, (a, got[i], want)
