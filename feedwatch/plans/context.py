@@ -13,7 +13,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.config import DEFAULT, RunConfig, work_root
+from feedwatch.config import DEFAULT, RunConfig, new_work_dir
 from feedwatch.operators import audit, classify, collection, coverage, links, recovery, restatement, routing
 from feedwatch.sources import fetch, ledger, listings, mail
 from feedwatch.sources import report_files as rf
@@ -21,19 +21,26 @@ from feedwatch.sources.tables import Tables
 
 
 def shared(fn):
-    """A cycle-wide intermediate read by several steps: computed once, written to the shared
-    checkpoint folder and read back, which cuts its lineage. Later plans start from a small
-    scan instead of re-planning the whole derivation, and a lost executor does not force a
-    recomputation. All of these are per file, per link or per (feed, day), far smaller than
-    the line and mail tables they summarise."""
+    """A cycle-wide intermediate read by several steps: computed once, written as a Parquet
+    table in the shared checkpoint folder and read back, which cuts its lineage. Later plans
+    start from a small scan instead of re-planning the whole derivation, and a lost executor
+    does not force a recomputation. All of these are per file, per link or per (feed, day),
+    far smaller than the line and mail tables they summarise.
+
+    A written table, unlike ``checkpoint()``, keeps its measured size: joins of the line and
+    mail tables with it broadcast it only when it is under the broadcast threshold and
+    otherwise shuffle both sides. (A checkpointed table has no size estimate, so the planner
+    would take the other side, all lines, as the one small enough to broadcast.) Its scans
+    are pruned to the columns a consumer reads."""
 
     @wraps(fn)
     def build(self):
         df = fn(self)
         if not self.materialize:
             return df
-        work_root(self.spark)
-        return df.checkpoint(eager=True)
+        path = new_work_dir(self.spark, f"shared-{fn.__name__}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     return cached_property(build)
 

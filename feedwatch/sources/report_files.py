@@ -148,13 +148,18 @@ def header_locate(lines: DataFrame, dialect: DataFrame, token: str = "data") ->
 
 def data_rows(lines: DataFrame, dialect: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines after each header, split by the header's delimiter, with the raw date cell.
-    One join of all lines with a per-(path, sheet) table."""
-    info = (
-        headers.filter(F.col("header_line_no").isNotNull())
-        .select("path", "sheet", "header_line_no", "delimiter", "date_pos")
+
+    The lines join each per-file table directly rather than a join of the two: a join's size
+    estimate is the product of its inputs', so a pre-joined per-file table would look larger
+    than all lines and the planner would broadcast the lines instead."""
+    info = headers.filter(F.col("header_line_no").isNotNull()).select(
+        "path", "sheet", "header_line_no", "delimiter", "date_pos"
+    )
+    body = (
+        lines.join(info, ["path", "sheet"])
         .join(dialect.select("path", "encoding"), "path", "left")
+        .filter(F.col("line_no") > F.col("header_line_no"))
     )
-    body = lines.join(info, ["path", "sheet"]).filter(F.col("line_no") > F.col("header_line_no"))
     encoding = F.when(F.col("sheet") == "", F.coalesce("encoding", F.lit("utf-8"))).otherwise(F.lit("utf-8"))
     text = body.select(
         "path", "sheet", "line_no", "delimiter", "date_pos", csvtext.decode(F.col("line"), encoding).alias("text")
