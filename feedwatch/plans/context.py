@@ -57,7 +57,7 @@ class FeedRun:
         self.spark = spark
         self.config = config
         self.t = tables or Tables(spark, base)
-        # Streaming micro-batches build short-lived runs; they skip the checkpoints.
+        # Streaming micro-batches build short-lived runs; they skip the written tables.
         self.materialize = materialize
 
     # ---- catalog -----------------------------------------------------------------
