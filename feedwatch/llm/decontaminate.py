@@ -104,3 +104,14 @@ def benchmark_overlap(
         .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
     )
+
+
+def without_benchmark_text(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_text_col: str = "text", width: int = WINDOW
+) -> DataFrame:
+    """The rows of ``docs`` whose text contains no window of an item."""
+    key = F.xxhash64(F.col(id_col), F.col(text_col))  # tells rows without an id apart
+    found = benchmark_overlap(docs.select(key.alias("_key"), F.col(text_col).alias("text")), items.select(F.lit("").alias("item_id"), F.col(item_text_col).alias("text")),
+                              id_col="_key", width=width)
+    leaks = written(found.filter("contaminated").select("_key").distinct(), "benchmark-leaks")
+    return docs.join(leaks, key == leaks["_key"], "left_anti")

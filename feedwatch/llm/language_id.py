@@ -162,3 +162,15 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
                 )
 
     return rest.mapInArrow(run, f"{schema}, lang_pred string, score double")
+
+
+def known_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the model's languages.
+
+    Rejected are texts that are null or have no letter, and those whose probability lies below the
+    model's calibrated threshold. Without a model, every text with a letter stays.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]  # so that no column of docs is replaced
+    found = identify(docs.toDF(*names), model, names[docs.columns.index(text_col)])
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= (model.threshold if model else 0.0))
+    return found.filter(known).select(*names).toDF(*docs.columns)

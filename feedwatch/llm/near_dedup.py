@@ -191,3 +191,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.col("id").alias(id_col), "n_shingles", "component_id",
                 F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` less all but one document of each group of near-duplicates. Of rows that
+    repeat an id and a text, one stays; rows without an id all stay."""
+    found = written(near_duplicates(docs, id_col, text_col, percent).select(F.col(id_col).alias("_id"), "kept"), "near-duplicates")
+    same = docs[id_col] == F.col("_id")
+    repeated = found.filter("_id IS NOT NULL AND kept").groupBy("_id").count().filter("count > 1").select("_id")
+    gone = found.filter("NOT kept").select("_id").union(repeated).distinct()
+    once = docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(gone, same, "left_anti").unionByName(once)

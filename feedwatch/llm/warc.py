@@ -4,9 +4,6 @@ Every record is a gzip member of its own. A reading task scans its byte range fo
 member, takes a candidate as a record only if it decodes to a WARC header, and owns the records that
 start inside its range; it reads past the end of the range to finish the last one. So one large
 archive is read by many tasks, without an index.
-
-Files are written under a name for each attempt, and only those of successful tasks are listed.
-Folders may be on any file system that Arrow opens (local or mounted, HDFS, S3, GCS).
 """
 
 from __future__ import annotations
@@ -17,11 +14,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwatch.llm.part_files import create_part, open_part
+
 #: Payloads from this size on are stored once; later copies refer to the first.
 SHARED_BYTES = 100
 RANGE_BYTES = 8 << 20
@@ -70,19 +67,18 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.col("id").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        task, out, size = TaskContext.get(), None, 0
-        path = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
+        out, size = None, 0
         for batch in batches:
             for i in range(len(batch)):
                 if out is None:
-                    store.create_dir(root, recursive=True)
-                    out = store.open_output_stream(f"{root}/{path}")
+                    path, out = create_part(folder, ".warc.gz")
                 page, url, data, digest, refers_to = (column[i].as_py() for column in batch.columns)
-                size += out.write(record := _record(page, url, data, digest, refers_to, date)) or len(record)
+                record = _record(page, url, data, digest, refers_to, date)
+                out.write(record)
+                size += len(record)
         if out is not None:
             out.close()
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path}"], "bytes": [size]})
+            yield pa.RecordBatch.from_pydict({"path": [path], "bytes": [size]})
 
     listing = f"{folder}/_files"
     records.mapInArrow(write, "path string, bytes long").write.parquet(listing)
@@ -160,9 +156,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["path"])
                 held, size = [], 0
-                with store.open_input_file(path) as file:
+                with open_part(row["path"]) as file:
                     for content in _owned(file, row["start"], min(row["start"] + range_bytes, row["bytes"])):
                         held.append(_parsed(content))
                         size += len(content)
