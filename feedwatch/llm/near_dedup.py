@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.llm.shingles import mix64, shingle_sets
-from feedwatch.llm.tables import components, written
+from feedwatch.llm.tables import components, rows_with, written
 
 WIDTH = 5
 #: Signature columns, of 16 bits each.
@@ -157,7 +157,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str, per
     """Those of the pairs whose full sets overlap enough: 100 * common >= percent * union."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = rows.join(ids, "id", "left_semi").mapInArrow(lambda batches: _sets(batches, width), "id long, shingles array<long>")
+    sets = rows_with(rows, ids).mapInArrow(lambda batches: _sets(batches, width), "id long, shingles array<long>")
     sets = written(sets.dropDuplicates(["id"]), "near-sets")
     one, two = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))

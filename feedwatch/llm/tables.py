@@ -16,6 +16,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Ids that are sent to every executor at most; a longer list is joined by shuffling both sides.
+SENT_IDS = 4_000_000
+
+
+def rows_with(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among the distinct long ``ids``. If these are few enough, the rows stay
+    where they are; else both sides are shuffled, after Spark's own runtime filter."""
+    ids = written(ids, "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+
+
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from each linked id.
 
