@@ -7,7 +7,8 @@ operation codes an id of every stream, and all streams teach the same model.
 The model has three orders. The last two ids, and the last id alone, each predict one next id from
 what followed them before. How reliable both were so far selects learned odds for "the longer context
 is right", "the shorter one is right" and "neither". In the last case the id itself is coded with the
-frequencies of all ids seen in the block.
+frequencies of all ids seen in the block so far. A block lists its distinct ids first, and the
+model knows these only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import zlib
 import numpy as np
 
 #: Most streams of a block, ids in a full stream, and ids in a full block.
-STREAMS = 2048
+STREAMS = 4096
 STEPS = 512
 BLOCK = STREAMS * STEPS
 
@@ -27,7 +28,7 @@ _SHARE = 20
 _LEAST = 1 << 28
 _WHOLE = 1 << 60
 _PAIRS = 1 << 18
-_HEAD = struct.Struct("<IIIII")
+_HEAD = struct.Struct("<IIIII")  # ids, distinct ids, bytes that follow, and checksums of these and of the ids
 HEAD_BYTES = _HEAD.size
 
 
@@ -96,9 +97,13 @@ def _order(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress 1 to BLOCK ids below 2**19."""
     ids = np.ascontiguousarray(ids, dtype=np.int64)
-    span = int(ids.max()) + 1
-    if not 0 < len(ids) <= BLOCK or span > 1 << (_SHARE - 1) or ids.min() < 0:
+    if not 0 < len(ids) <= BLOCK or ids.max() >= 1 << (_SHARE - 1) or ids.min() < 0:
         raise ValueError("a block holds 1 to BLOCK ids from 0 to 2**19 - 1")
+    check = zlib.crc32(ids.astype("<u4").tobytes())
+    names = np.flatnonzero(np.bincount(ids))
+    rank = np.zeros(names[-1] + 1, dtype=np.int64)
+    rank[names] = np.arange(len(names))
+    ids, span = rank[ids], len(names)
     streams, bounds = _shape(len(ids))
     order, running = _order(bounds)
     first = bounds[:-1][order]
@@ -145,8 +150,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     for k in range(len(digits) - 1, 0, -1):  # carries
         digits[k - 1] += digits[k] >> 32
         digits[k] &= (1 << 32) - 1
-    body = used.astype("<u2").tobytes() + digits.T[np.arange(len(digits)) < used[:, None]].astype("<u4").tobytes()
-    return _HEAD.pack(len(ids), span, len(body), zlib.crc32(body), zlib.crc32(ids.astype("<u4").tobytes())) + body
+    body = names.astype("<u4").tobytes() + used.astype("<u2").tobytes() + digits.T[np.arange(len(digits)) < used[:, None]].astype("<u4").tobytes()
+    return _HEAD.pack(len(ids), span, len(body), zlib.crc32(body), check) + body
 
 
 def body_bytes(head: bytes) -> int:
@@ -163,9 +168,10 @@ def decode_block(data: bytes | memoryview, at: int = 0) -> tuple[np.ndarray, int
     streams, bounds = _shape(n)
     order, running = _order(bounds)
     first = bounds[:-1][order]
-    used = np.frombuffer(body, "<u2", streams).astype(np.int64)
+    names = np.frombuffer(body, "<u4", span).astype(np.int64)
+    used = np.frombuffer(body, "<u2", streams, offset=4 * span).astype(np.int64)
     digits = np.zeros((int(used.max()) + 3, streams), dtype=np.int64)
-    digits.T[np.arange(len(digits)) < used[:, None]] = np.frombuffer(body, "<u4", offset=2 * streams)
+    digits.T[np.arange(len(digits)) < used[:, None]] = np.frombuffer(body, "<u4", offset=4 * span + 2 * streams)
     model = _Model(span, streams)
     # A stream's interval is 60 bits long, so 4 bits of each digit wait for the next one.
     code, width = digits[0] << 28 | digits[1] >> 4, np.full(streams, _WHOLE)
@@ -202,6 +208,7 @@ def decode_block(data: bytes | memoryview, at: int = 0) -> tuple[np.ndarray, int
             now[missed] = found
         ids[first[:active] + step] = now
         model.learn(now, result)
+    ids = names[ids]
     if zlib.crc32(ids.astype("<u4").tobytes()) != check_ids:
         raise ValueError("damaged block")
     return ids, at + _HEAD.size + size

@@ -26,9 +26,9 @@ from feedwatch.llm.part_files import create_part, open_part
 
 MAGIC = b"TIDS0001"
 #: Texts are tokenized together until they hold so many bytes.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 #: Distinct words whose ids a Python worker remembers.
-WORDS = 1_000_000
+WORDS = 250_000
 
 _known: dict[str, dict[str, bytes]] = {}
 
