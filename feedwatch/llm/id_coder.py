@@ -19,7 +19,7 @@ import zlib
 import numpy as np
 
 #: Most streams of a block, ids in a full stream, and ids in a full block.
-STREAMS = 4096
+STREAMS = 2048
 STEPS = 512
 BLOCK = STREAMS * STEPS
 

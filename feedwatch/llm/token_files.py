@@ -26,9 +26,9 @@ from feedwatch.llm.part_files import create_part, open_part
 
 MAGIC = b"TIDS0001"
 #: Texts are tokenized together until they hold so many bytes.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 #: Distinct words whose ids a Python worker remembers.
-WORDS = 250_000
+WORDS = 200_000
 
 _known: dict[str, dict[str, bytes]] = {}
 
@@ -125,7 +125,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     while len(left) >= id_coder.BLOCK:
                         out.write(id_coder.encode_block(left[: id_coder.BLOCK]))
                         left = left[id_coder.BLOCK :]
-                    held, waiting = [left], len(left)
+                    held, waiting = [left.copy()], len(left)
+            pa.default_memory_pool().release_unused()
         if out is None:
             return
         if waiting:
