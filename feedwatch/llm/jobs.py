@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedwatch.config import new_work_dir
 from feedwatch.llm import (decontaminate, language_id, line_dedup, mixing, near_dedup, quality, repeated_passages,
                            token_files, vector_search, warc)
+from feedwatch.llm.sampling import sampled_labels
 from feedwatch.llm.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -66,7 +67,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good text, learned from the labelled ones not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = _held_out(5, 0)
-    labelled = docs.filter(~held_out).join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    labels = read_table(spark, folder, "labels").filter(~held_out & F.col("quality").isin(0, 1))
+    # Twice what is learned from, since very long texts are passed over.
+    picked = sampled_labels(labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), 2 * quality.PER_LABEL)
+    labelled = docs.join(picked, docs["doc_id"] == picked["id"]).select("doc_id", "text", F.col("label").alias("quality"))
     return quality.score(docs, quality.train(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

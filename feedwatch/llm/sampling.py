@@ -18,3 +18,10 @@ def labelled_sample(rows: DataFrame, per_label: int, longest: int) -> list[tuple
     picked = usable.select("id", "label").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label)
     texts = usable.select("id", "text").join(F.broadcast(picked.select("id", "label").distinct()), "id")
     return [(r.text, r.label) for r in texts.orderBy(F.xxhash64("id"), "id").select("text", "label").toLocalIterator()]
+
+
+def sampled_labels(labels: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows of each label, chosen by a hash of ``id``: few enough to be sent to the
+    texts, so that these need not move to their labels."""
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    return F.broadcast(labels.dropDuplicates().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label).drop("n"))
