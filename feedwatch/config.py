@@ -6,7 +6,6 @@ clock, so a run can be replayed and audited for any moment.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
@@ -72,19 +71,14 @@ DEFAULT = RunConfig()
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    session names one. Only a local session without either gets a fresh private
-    folder, which becomes the context's checkpoint folder so every job of the
-    run shares it.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the session names one,
+    else a folder in the session's warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedwatch-"))
-        root = sc.getCheckpointDir()
-    elif sc.getCheckpointDir() is None:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -68,19 +68,21 @@ def decode_utf8_lenient(line: Column) -> Column:
 
 def _field_pattern(d: str) -> str:
     esc = "\\t" if d == "\t" else d
-    return '(?:^|' + esc + ')("(?:[^"]|"")*"|[^' + esc + ']*)'
+    return esc + '("[^"]*+(?:""[^"]*+)*+"|[^' + esc + ']*+)'
 
 
 def unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"$', 1)
-    return F.when(field.rlike(r'^"(?:[^"]|"")*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = r'^"([^"]*+(?:""[^"]*+)*+)"$'
+    inner = F.regexp_extract(field, quoted, 1)
+    return F.when(field.rlike(quoted), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_raw(text: Column, delimiter: Column) -> Column:
     """Fields split on ';', ',' or tab (named by ``delimiter``), quoted fields still quoted."""
     out = None
     for d in DELIMITERS:
-        parts = F.regexp_extract_all(text, F.lit(_field_pattern(d)), 1)
+        # Every field follows a delimiter, the first one too; so empty fields keep their place.
+        parts = F.regexp_extract_all(F.concat(F.lit(d), text), F.lit(_field_pattern(d)), 1)
         out = F.when(delimiter == d, parts) if out is None else out.when(delimiter == d, parts)
     return out
 

@@ -1,38 +1,52 @@
 """Text match keys built from Spark built-ins, so they run inside whole-stage codegen.
 
-Spark has no Unicode normalisation function, so accent folding is a single
-``translate`` whose table is derived from the Unicode database at import time
-(every Latin letter whose NFKD form is one base letter plus combining marks).
+Spark has no Unicode normalisation function. Accent folding therefore uses tables derived from the
+Unicode database at import time: one ``translate`` for characters whose compatibility form (NFKD) is one
+character once its marks are gone, and a map for those that become several, such as ligatures and
+fractions. Only texts that hold one of the latter are taken apart.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Korean syllables stay composed: their parts are letters, not marks.
+_COMPOSED = range(0xAC00, 0xD7A4)
 
-def _fold_table() -> tuple[str, str]:
-    src, dst = [], []
-    for cp in range(0x00A0, 0x0250):
+
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    src, dst, several = [], [], {}
+    for cp in range(0xA0, sys.maxunicode + 1):
         ch = chr(cp)
+        if cp in _COMPOSED or 0xD800 <= cp < 0xE000 or not unicodedata.decomposition(ch):
+            continue
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
+        if len(base) == 1 and base != ch and cp < 0x10000 and ord(base) < 0x10000:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+        elif base and base != ch:
+            several[ch] = base
+    return "".join(src), "".join(dst), several
 
 
-FOLD_FROM, FOLD_TO = _fold_table()
+FOLD_FROM, FOLD_TO, FOLD_SEVERAL = _fold_tables()
+_SEVERAL = "[" + "".join(FOLD_SEVERAL) + "]"
+_PAIRS = "\n".join(f"{ch}\t{base}" for ch, base in FOLD_SEVERAL.items())
 
 # Unicode white space, including the no-break space, as a Java regex class.
 _WS = r"(?U)\s+"
 
 
 def fold_accents(c: Column) -> Column:
-    """Replace accented Latin letters by their base letter and drop stray combining marks."""
-    return F.regexp_replace(F.translate(c, FOLD_FROM, FOLD_TO), r"\p{M}+", "")
+    """Compatibility form (NFKD) of a text without its combining marks."""
+    one = F.translate(c, FOLD_FROM, FOLD_TO)
+    table = F.str_to_map(F.lit(_PAIRS), F.lit("\n"), F.lit("\t"))
+    parts = F.transform(F.split(one, ""), lambda x: F.coalesce(F.try_element_at(table, x), x))
+    return F.regexp_replace(F.when(one.rlike(_SEVERAL), F.array_join(parts, "")).otherwise(one), r"\p{M}+", "")
 
 
 def norm_key(c: Column) -> Column:

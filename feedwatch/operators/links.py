@@ -9,7 +9,7 @@ from feedwatch.functions import links as L
 from feedwatch.functions.text import strip_ws
 
 _COMMENTS_AND_SCRIPTS = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
-_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_HREF = r"""(?is)<a\b[^>]*?[\s"']href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 # HTML entities decoded in links; '&amp;' goes last so '&amp;lt;' stays '&lt;'.
 _ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
 

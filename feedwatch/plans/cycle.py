@@ -64,7 +64,8 @@ def full_cycle_run(spark: SparkSession, base: str, config: RunConfig = DEFAULT)
     sinks.landing_write(stored_rec.select("feed", "ref_date", "file_name", "url", "body_path"), run.lines, landing)
     ledger_dest = f"{work}/ledger_writes"
     # Failures are not recorded, so the next cycle fetches them again.
-    sinks.append_ledger(sinks.ledger_writes(collected.filter(F.col("status") != "failed"), run_id, 0, config.as_of_ts), ledger_dest)
+    writes = sinks.ledger_writes(collected.filter(F.col("status") != "failed"), run_id, 0, config.as_of_ts)
+    sinks.append_ledger(sinks.with_known_files(writes, run.t.ledger_records), ledger_dest)
     sinks.append_ledger(sinks.ledger_writes(recovered.filter(F.col("status") != "failed"), run_id, 1, config.as_of_ts), ledger_dest)
 
     # Refresh: the new landing files join the latest listing, the new writes join the ledger.

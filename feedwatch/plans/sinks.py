@@ -88,12 +88,8 @@ def history_write(spark: SparkSession, counted: DataFrame, dest: str) -> DataFra
     new = kept.select(*CLOSING_COLUMNS).unionByName(rows).withColumn("month", _month("closing_at"))
     work_root(spark)
     new = new.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        new.transform(rebalanced("feed", "month")).write.mode("overwrite").partitionBy("feed", "month").parquet(dest)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = new.transform(rebalanced("feed", "month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy("feed", "month").parquet(dest)
     return read_history(spark, dest)
 
 
@@ -137,6 +133,17 @@ def ledger_writes(outcomes: DataFrame, run_id: int, seq: int, at: datetime) -> D
     )
 
 
+def with_known_files(writes: DataFrame, records: DataFrame) -> DataFrame:
+    """``writes`` whose ``known`` links keep the file, date and time of their latest record; else a
+    later run would take them for links without a file and fetch them again."""
+    kept = ["at", "file", "link_date"]
+    old = records.withColumn("file", F.coalesce("file", "file_name")).groupBy("url").agg(F.max_by(F.struct(*kept), F.struct("run_id", "seq")).alias("old"))
+    known = F.col("status") == "known"
+    joined = writes.join(old, "url", "left")
+    return joined.select(*[F.when(known, F.coalesce(F.col(f"old.{c}"), F.col(c))).otherwise(F.col(c)).alias(c) if c in kept else F.col(c)
+                           for c in writes.columns])
+
+
 def write_coverage_snapshot(coverage: DataFrame, dest: str, run_stamp: datetime) -> None:
     """Append this run's coverage rows under a run stamp; earlier snapshots stay readable."""
     (
@@ -165,8 +172,12 @@ def write_open_month_exports(batch: DataFrame, exports: DataFrame, dest: str, de
     rows = batch.filter(F.col("data_date").isNotNull()).withColumn("month", F.trunc("data_date", "month")).drop("file_name")
     named = rows.join(exports.select("feed", "month", "file_name"), ["feed", "month"])
 
+    def quoted(c):
+        text = F.coalesce(c, F.lit(""))
+        return F.when(text.rlike(f'["\\r\\n{delimiter}]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
     def joined(arr):
-        return F.array_join(F.transform(arr, lambda c: F.coalesce(c, F.lit(""))), delimiter)
+        return F.array_join(F.transform(arr, quoted), delimiter)
 
     body = named.select("file_name", F.lit(1).alias("_o"), "path", "line_no", joined(F.col("cells")).alias("value"))
     # The header of the newest contributing file, as for the files that win a date.

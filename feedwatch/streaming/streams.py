@@ -42,13 +42,8 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1)
 
 def append_batch(df: DataFrame, batch_id: int, dest: str) -> None:
     """Idempotent append: the rows of one micro-batch replace that batch's partition."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").partitionBy(BATCH).parquet(dest)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy(BATCH).parquet(dest)
 
 
 def read_state(spark: SparkSession, dest: str, name: str) -> DataFrame:
@@ -109,9 +104,12 @@ def stream_new_links(spark: SparkSession, base: str, config: RunConfig = DEFAULT
             F.min(F.struct("received_at", "message_id")).alias("m")
         ).select("feed", "url", F.col("m.message_id").alias("message_id"), F.col("m.received_at").alias("received_at"))
         append_batch(first, batch_id, emitted)
-        writes = first.select("url", F.lit("new").alias("status"), F.lit(None).cast("string").alias("file_name"),
-                              F.lit(None).cast("date").alias("ref_date")).distinct()
-        sinks.append_ledger(sinks.ledger_writes(writes, 0, batch_id, config.as_of_ts), f"{work}/ledger_writes")
+        # A batch that is run again finds its links emitted already; so the ledger follows that table.
+        schema = T.StructType([*first.schema.fields, T.StructField(BATCH, T.LongType())])
+        done = spark.read.schema(schema).parquet(emitted).filter(F.col(BATCH) == batch_id)
+        writes = done.select("url", F.lit("new").alias("status"), F.lit(None).cast("string").alias("file_name"),
+                             F.lit(None).cast("date").alias("ref_date")).distinct()
+        append_batch(sinks.ledger_writes(writes, 0, batch_id, config.as_of_ts), batch_id, f"{work}/ledger_writes")
 
     _consume(spark, base, work, "mail_messages", after)
     run = FeedRun(spark, base, config, _state_tables(spark, base, work, ["mail_messages"]))

@@ -10,6 +10,7 @@ from feedwatch.functions.dates import business_date, name_date
 from feedwatch.functions.links import link_ext, link_expired, link_prefix
 from feedwatch.functions.text import norm_key, slug
 from feedwatch.operators.links import extract_links
+from feedwatch.plans import sinks
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -164,3 +165,23 @@ def test_maximal_links_agree_with_pairwise_check(spark):
         links = {u for u in a if u.strip()}
         want = sorted(u for u in links if not any(v != u and v.startswith(u) for v in links))
         assert got[i] == want, (a, got[i], want)
+
+
+def test_empty_and_long_fields_keep_their_place(spark):
+    long = '"' + "x;" * 50_000 + '"'
+    lines = [";a;b", ";;", "a;b", 'a;"b;""c""";', "", f"1;{long};2"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string")
+    got = [r.f for r in df.select("i", csvtext.split_fields(F.col("x"), F.lit(";")).alias("f")).orderBy("i").collect()]
+    assert got == [["", "a", "b"], ["", "", ""], ["a", "b"], ["a", 'b;"c"', ""], [""], ["1", "x;" * 50_000, "2"]]
+
+
+def test_keys_fold_every_compatible_character(spark):
+    assert one_col(spark, ["Lệ phí", "ﬁnal ½", "ＡＢＣ", "№ 5"], norm_key) == ["le phi", "final 1⁄2", "abc", "no 5"]
+
+
+def test_known_links_keep_their_file(spark):
+    columns = "url string, run_id long, seq long, status string, at string, file string, link_date string"
+    records = spark.createDataFrame([("u", 1, 0, "downloaded", "t1", "f.csv", "2026-01-02")], columns).withColumn("file_name", F.lit(None).cast("string"))
+    writes = spark.createDataFrame([("u", 2, 0, "known", "t2", None, None), ("v", 2, 0, "downloaded", "t2", "g.csv", "2026-01-03")], columns)
+    got = {r.url: (r.at, r.file, r.link_date) for r in sinks.with_known_files(writes, records).collect()}
+    assert got == {"u": ("t1", "f.csv", "2026-01-02"), "v": ("t2", "g.csv", "2026-01-03")}
