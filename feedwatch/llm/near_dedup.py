@@ -7,9 +7,10 @@ Documents next to each other in an order share the longest prefix, so they are t
 near-duplicates. How deep a prefix two candidates share adapts to the region: where few documents
 share a prefix, one equal column makes a candidate; where thousands do, the nearest neighbours share
 many columns. Large regions also elect hubs, their most typical documents, and compare every member
-with them; so copies that were edited in different places are found through their original.
-Candidates with similar signatures are confirmed on their full sets, and links are merged into
-components.
+with them; so copies that were edited in different places are found through their original. A hub is
+elected over all rows of its region, wherever they are, and again for the members that got no link,
+until that links no more. Candidates with similar signatures are confirmed on their full sets, and
+links are merged into components.
 
 The work grows with the number of documents, not with the square of a group's size.
 """
@@ -36,6 +37,10 @@ REACH = 24
 MARGIN = 0.20
 #: Sorted rows that are compared together.
 STRETCH = 1 << 15
+#: Leading columns of an order that the members of a region share, where a hub is elected over all rows.
+DEPTH = 2
+#: Members that show what is typical of a region.
+TYPICAL = 64
 
 _MULTIPLIERS = mix64(np.arange(1, COLUMNS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -143,6 +148,53 @@ def candidates(sets: DataFrame, similarity: float, trees: int = TREES) -> DataFr
     return ordered.mapInArrow(lambda batches: _neighbours(batches, similarity - MARGIN), "a long, b long").distinct()
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, COLUMNS)
+
+
+def crowded_regions(sets: DataFrame, trees: int = TREES) -> DataFrame:
+    """``region, id, signature`` of the regions that hold more documents than neighbours reach."""
+    step = 2 * COLUMNS // trees
+    regions = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 1 + t * step, 2 * DEPTH)) for t in range(trees)])
+    crowded = sets.select(F.explode(regions).alias("region")).groupBy("region").count().filter(F.col("count") > REACH)
+    return sets.select(F.explode(regions).alias("region"), "id", "signature").join(written(crowded.select("region"), "regions"), "region")
+
+
+def hub_pairs(members: DataFrame, waiting: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a > b`` of ids: each of the ``waiting`` members of regions with its region's hub,
+    if their signatures agree. The hub is the member, waiting or not, that is most like the waiting ones."""
+
+    def middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            modes = [np.array([np.bincount(c).argmax() for c in _matrix(x.values).T.astype(np.int64)], dtype=np.uint16).tobytes()
+                     for x in batch.column("some")]
+            yield pa.RecordBatch.from_arrays([batch.column("region"), pa.array(modes, pa.binary())], names=["region", "middle"])
+
+    def likest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = (_matrix(batch.column("signature")) == _matrix(batch.column("middle"))).sum(axis=1)
+            region = batch.column("region").to_numpy()
+            order = np.lexsort((batch.column("id").to_numpy(), -score, region))
+            best = order[np.flatnonzero(np.diff(region[order], prepend=region[order][:1] - 1))]
+            rows = batch.select(["region", "id", "signature"]).take(pa.array(best))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score[best], pa.int64())], names=["region", "id", "signature", "score"])
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = (_matrix(batch.column("signature")) == _matrix(batch.column("hub_signature"))).mean(axis=1) >= similarity - MARGIN
+            one, two = (batch.column(k).to_numpy()[keep] for k in ("id", "hub"))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(one, two)), pa.array(np.minimum(one, two))], names=["a", "b"])
+
+    sizes = written(waiting.groupBy("region").count(), "region-sizes")
+    chance = F.pmod(F.xxhash64("id", "region"), F.lit(1 << 20)) * F.col("count") < TYPICAL << 20
+    some = waiting.join(sizes, "region").filter(chance).groupBy("region").agg(F.collect_list("signature").alias("some"))
+    middles = written(some.mapInArrow(middle, "region long, middle binary"), "region-middles")
+    scored = members.join(middles, "region").mapInArrow(likest, "region long, id long, signature binary, score long")
+    best = scored.groupBy("region").agg(F.max(F.struct("score", (-F.col("id")).alias("order"), "signature")).alias("m"))
+    hubs = written(best.select("region", (-F.col("m.order")).alias("hub"), F.col("m.signature").alias("hub_signature")), "hubs")
+    return waiting.join(hubs, "region").filter("id <> hub").mapInArrow(alike, "a long, b long").distinct()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, hashes, at in shingle_sets(batch.column(1), width):
@@ -168,6 +220,27 @@ def confirmed(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str, per
     )
 
 
+def _links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Confirmed pairs of neighbours and of members with hubs. Hubs are elected anew for the members
+    without a link, as long as this links some."""
+    members = written(crowded_regions(sets), "crowded-regions")
+    pairs = candidates(sets, percent / 100)
+    if members.isEmpty():
+        return confirmed(docs, written(pairs, "candidates"), id_col, text_col, percent)
+    tried = written(pairs.union(hub_pairs(members, members, percent / 100)).distinct(), "candidates")
+    links = written(confirmed(docs, tried, id_col, text_col, percent), "links")
+    while True:
+        linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+        waiting = written(members.join(linked, "id", "left_anti").select(*members.columns), "waiting")
+        more = written(hub_pairs(members, waiting, percent / 100).join(tried, ["a", "b"], "left_anti"), "candidates")
+        if more.isEmpty():
+            return links
+        found = written(confirmed(docs, more, id_col, text_col, percent), "links")
+        if found.isEmpty():
+            return links
+        tried, links = tried.union(more), links.union(found)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar sets.
 
@@ -181,8 +254,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = ["sum_a", "sum_b", "n_shingles"]
     full = prints.filter("id IS NOT NULL AND n_shingles > 0")
     first = written(full.groupBy(*equal).agg(F.min("id").alias("id"), F.min("signature").alias("signature"), F.count("*").alias("n")), "distinct-sets")
-    pairs = written(candidates(first, percent / 100), "candidates")
-    links = confirmed(docs, pairs, id_col, text_col, percent)
+    links = _links(docs, first, id_col, text_col, percent)
     copies = full.join(first.filter("n > 1").select(*equal, F.col("id").alias("b")), equal).select(F.col("id").alias("a"), "b")
     groups = components(links.unionByName(copies))
     return (

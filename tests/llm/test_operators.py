@@ -41,6 +41,27 @@ def test_near_duplicates(spark, texts):
     assert kept.columns == ["doc_id", "text", "lang", "source", "start"]
 
 
+def test_near_duplicates_meet_through_an_original_in_another_partition(spark):
+    base, rng = prose(400).split(), np.random.default_rng(1)
+    copies = []
+    for i in range(1200):  # each edited in other places: 0.88 like the original, 0.78 like each other
+        words = list(base)
+        for place in rng.choice(80, 5, replace=False) * 5:
+            words[place] = f"new{i}"
+        copies.append((i, " ".join(words)))
+    rows = [*copies, (5000, " ".join(base))]
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(got) == 1201 and {r.component_id for r in got} == {0}
+
+
 def test_repeated_passages(spark, texts):
     found = repeated_passages.repeated_passages(spark.createDataFrame(texts, DOCS)).collect()
     spans = {(r.doc_id, r.first_id): (r.start_word, r.n_words) for r in found}
