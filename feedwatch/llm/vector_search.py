@@ -2,8 +2,8 @@
 
 Vectors are kept in lists around centroids, which are fitted on a bounded sample. The centroids fit in
 memory; a graph of each one's neighbours is searched for those near a vector. A vector near a border
-is stored in every list whose centroid is almost as near as its nearest. A query reads all lists whose
-distance is within a ratio of the nearest one's, and its true cosines decide.
+is stored in every list whose centroid is almost as near as its nearest. A query reads the nearest
+lists, more of them the more lists there are, and its true cosines decide.
 
 Equal vectors are stored once, with their smallest ids: no others could be in a result. Long lists are
 split over several tasks, and each task returns only its best for each query.
@@ -26,6 +26,9 @@ from feedwatch.llm.tables import written
 SAMPLE = 20_000
 LIST_SIZE = 400
 CENTROIDS = 4096
+#: A query reads READ * lists ** READ_POWER lists, and at least BEAM. Vectors without any clusters need so
+#: many for a recall of 0.95.
+READ, READ_POWER = 2.4, 0.6
 #: A vector is stored in, and a query reads, lists up to this multiple of the nearest one's distance.
 STORE_RATIO, READ_RATIO = 1.05, 1.3
 COPIES = 4
@@ -68,6 +71,17 @@ class Centroids:
         order = np.argsort(-likeness, axis=1)
         return beam[rows, order], np.sqrt(np.maximum(2 - 2 * likeness[rows, order], 0))
 
+    def nearest(self, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest centroids of each unit vector among all, nearest first, and their distances."""
+        likeness = x @ self.points.T
+        lists = np.argsort(-likeness, axis=1, kind="stable")[:, :count]
+        return lists, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(likeness, lists, 1), 0))
+
+
+def lists_read(count: int) -> int:
+    """How many of ``count`` lists a query reads at most."""
+    return min(count, max(BEAM, int(np.ceil(READ * count**READ_POWER))))
+
 
 def fit(sample: np.ndarray, count: int, rounds: int = 10, seed: int = 5) -> Centroids:
     """Balanced k-means on unit vectors: a cluster that has more than its share attracts less."""
@@ -100,11 +114,14 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def _listed(vectors: DataFrame, shared, ratio: float, most: int) -> DataFrame:
     """A row for each list that a vector belongs to or reads."""
 
+    step = max(1, min(512, (1 << 14) // most))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, len(whole), 512):
-                batch = whole.slice(first, 512)
-                lists, distance = shared.value.near(_unit(_matrix(batch.column(1))))
+            for first in range(0, len(whole), step):
+                batch = whole.slice(first, step)
+                x = _unit(_matrix(batch.column(1)))
+                lists, distance = shared.value.near(x) if most <= COPIES else shared.value.nearest(x, most)
                 taken = distance <= distance[:, :1] * ratio + 1e-6
                 taken[:, most:] = False
                 row, place = np.nonzero(taken)
@@ -168,7 +185,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     share = min(1.0, 1.2 * SAMPLE / total)
     sample = stored.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("v").limit(SAMPLE).toPandas()
     points = _unit(_matrix(sample["v"])) if len(sample) else _unit(_matrix(stored.select("v").limit(1).toPandas()["v"]))
-    shared = spark.sparkContext.broadcast(fit(points, max(1, min(total // LIST_SIZE, CENTROIDS))))
+    centroids = fit(points, max(1, min(total // LIST_SIZE, CENTROIDS)))
+    shared = spark.sparkContext.broadcast(centroids)
 
     asked = usable(queries, id_col, vector_col).distinct().join(stored.select("v", F.col("id").alias("same")), "v")
     asked = written(asked.select("id", "same"), "queries")
@@ -176,7 +194,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     postings = written(_listed(stored, shared, STORE_RATIO, COPIES), "postings")
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     left = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    right = _listed(asking, shared, READ_RATIO, BEAM).join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    right = _listed(asking, shared, READ_RATIO, lists_read(len(centroids.points))).join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     best = (
         left.select("list", "part", "id", "v", "ids").groupBy("list", "part")
         .cogroup(right.select("list", "part", "id", "v").groupBy("list", "part"))

@@ -5,6 +5,7 @@ very long texts, repeated rows, and columns whose names clash with those of a re
 
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,20 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * 31 and (got.groupby("query_id").size() == 5).all()
 
 
+def test_nearest_vectors_among_many_lists(spark):
+    x = np.random.default_rng(2).normal(size=(160_000, 64)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), 64).cast(pa.list_(pa.float32()))})
+    path = f"{new_work_dir(spark, 'vectors')}/vectors"
+    spark.createDataFrame(rows).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = vector_search.nearest(df, df.filter("vec_id % 800 = 0")).toPandas().groupby("query_id")["id"].agg(set)
+    likeness = x[::800] @ x.T
+    likeness[np.arange(200), np.arange(200) * 800] = -2
+    best = np.argpartition(-likeness, 5, axis=1)[:, :5]
+    assert np.mean([len(got[q * 800] & set(best[q])) / 5 for q in range(200)]) > 0.9
+
+
 def test_language_and_quality(spark):
     kinds = {"xx": "abcde", "yy": "fghij"}
     make = lambda letters: " ".join("".join(RNG.choice(list(letters), 5)) for _ in range(40))
