@@ -79,8 +79,9 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     for whole texts without added special tokens. Nulls are empty."""
     texts = texts.cast(pa.string()).fill_null("")
     if splits_at_blanks(path):
-        # Names of special tokens are matched before a text is lower-cased.
-        special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+        # Names of special tokens are matched before a text is lower-cased. A capital I with a dot becomes
+        # two characters in the tokenizer, but one in Arrow.
+        special = pc.match_substring_regex(texts, r"<\||\x{130}").to_numpy(zero_copy_only=False)
         if not special.any():
             return _by_word(texts, path)
     lists = _ids(_tokenizer(path), texts.to_pylist())

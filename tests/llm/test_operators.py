@@ -103,6 +103,14 @@ def test_token_files(spark, texts):
         start += len(want)
 
 
+def test_token_ids_of_a_dotted_capital_i():
+    path = jobs.word_tokenizer()
+    texts = ["\u0130stanbul is large", "plain words", "D\u0130YARBAKIR"]
+    ids, sizes = token_files.token_ids(pa.array(texts), path)
+    want = [token_files.Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
+
+
 def test_archives(spark):
     html = ["<p>" + prose(80) + "</p>", "short", None, "x" * 3_000_000]
     rows = [(3, "http://a/ü b", html[0]), (1, None, html[0]), (2, "u", html[1]), (4, "u", html[1]), (5, "u", None), (6, "u", html[3])]
