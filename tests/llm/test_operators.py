@@ -70,6 +70,16 @@ def test_repeated_passages(spark, texts):
     assert spans[4, 3] == (70, 60) and spans[3, 3] == (40, 60)
 
 
+def test_repeated_passages_with_a_changed_word(spark):
+    rng, n = np.random.default_rng(3), 20_000
+    words = rng.integers(1 << 40, size=(n, 50)).astype(str)
+    changed = words.copy()
+    changed[:, 25] = "other"
+    rows = pa.table({"doc_id": np.arange(2 * n), "text": [" ".join(w) for w in np.concatenate([words, changed])]})
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows)).select("doc_id").distinct().count()
+    assert found >= 2 * (n - 8)
+
+
 def test_benchmark_overlap_is_exact(spark, texts):
     passage = texts[3][1].split()[45:70]
     items = [(1, " ".join(passage)), (2, texts[6][1]), (3, None), (4, ""), (None, prose(12)), (5, prose(30))]
