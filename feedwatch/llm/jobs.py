@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwatch.config import new_work_dir
 from feedwatch.llm import (decontaminate, language_id, line_dedup, mixing, near_dedup, quality, repeated_passages,
-                           token_files, vector_search, warc)
+                           token_files, vector_search, warc, whitening)
 from feedwatch.llm.sampling import sampled_labels
 from feedwatch.llm.tables import read_table
 
@@ -96,3 +96,10 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that many sources repeat."""
     return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four main directions of all distinct ones, in standard deviations."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("long").alias("deviation"),
+                        "whitened", "explained", "identity_error")
