@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.config import new_work_dir
-from feedwatch.llm import (decontaminate, language_id, line_dedup, mixing, near_dedup, quality, repeated_passages,
+from feedwatch.llm import (decontaminate, language_id, language_model, line_dedup, mixing, near_dedup, quality, repeated_passages,
                            token_files, vector_search, warc, whitening)
 from feedwatch.llm.sampling import sampled_labels
 from feedwatch.llm.tables import read_table
@@ -103,3 +103,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     found = whitening.whiten(read_table(spark, folder, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("long").alias("deviation"),
                         "whitened", "explained", "identity_error")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of those not held out, and by word frequencies alone."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _held_out(7, 2)
+    model = language_model.train(docs.filter(~held_out))
+    return language_model.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
