@@ -28,9 +28,11 @@ from feedwatch.llm.tables import written
 from feedwatch.llm.texts import split_words, text_parts
 
 #: Words with an output of their own, outputs for the endings of all others, and letters of an ending.
-OUTPUTS, ENDINGS, ENDING = 160, 96, 3
-#: Size of the embeddings, previous words that a prediction uses, and noise words of a training step.
-SIZE, CONTEXT, NOISE = 32, 8, 32
+OUTPUTS, ENDINGS, ENDING = 320, 256, 3
+#: Outputs of a group.
+GROUP = 24
+#: Size of the embeddings, previous words that a prediction uses, and noise words for each real one.
+SIZE, CONTEXT, NOISE = 16, 8, 8
 #: Words whose counts are sent to every task; those of rarer words are joined.
 SENT_WORDS = 200_000
 #: Sample for the first fit: texts, the longest one used, and rounds over them.
@@ -38,7 +40,9 @@ SAMPLE, LONGEST, ROUNDS = 1500, 20_000, 2
 #: How far a training step goes at first.
 RATE = 0.1
 #: Words of a training or scoring step, and bytes of texts that are read together.
-STEP, TEXT_BYTES = 4096, 1 << 20
+STEP, TEXT_BYTES = 8192, 1 << 22
+#: Distinct words of several parts that a task adds up before it passes them on.
+COUNTED = 1_500_000
 #: The word that ends a text.
 END = ""
 
@@ -118,85 +122,128 @@ def _sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _contrast(p: np.ndarray, target: np.ndarray, out: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of noise-contrastive estimation: how predictions and outputs should move so that targets are told
+    from ``NOISE`` noise words each. Outputs are few, so the noise is summed over all of them instead of drawn."""
+    against = -out
+    against[:, -1] += np.log(noise)
+    with np.errstate(over="ignore"):
+        true = np.exp(p @ against.T)
+    true += 1
+    np.reciprocal(true, out=true)
+    pull = true * -noise
+    rows = np.arange(len(p))
+    pull[rows, target] += 1 - true[rows, target]
+    return pull @ out, pull.T @ p
+
+
+def _chosen(p: np.ndarray, target: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Log probability of each target among all outputs."""
+    scores = p @ out.T
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(p)), target] - np.log(np.exp(scores).sum(axis=1))
+
+
 class Model:
-    """Embeddings of previous words, weights of their distances, and outputs with a bias."""
+    """Embeddings of previous words, weights of their distances, and outputs with a bias each.
+
+    Outputs stand in groups of GROUP. A prediction first chooses a group and then an output in it, so few
+    scores have to be normalised for a word.
+    """
 
     def __init__(self, v: Vocabulary, weights: list[np.ndarray] | None = None):
-        n = len(v.frequency)
-        start = np.random.default_rng(1).normal(0, 0.3, (n + 1, SIZE)).astype(np.float32)
-        start[n] = 0
-        self.weights = weights or [start, np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32), np.zeros((n, SIZE), np.float32),
-                                   np.log(v.frequency)[:, None].astype(np.float32)]
-        self.noise = np.log(v.frequency * NOISE).astype(np.float32)
-        self.frequency = v.frequency
+        share = v.frequency
+        self.outputs = len(share)
+        first = np.arange(0, self.outputs, GROUP)
+        groups = np.add.reduceat(share, first)
+        within = share / np.repeat(groups, np.diff(first, append=self.outputs))
+        if weights is None:
+            words = np.random.default_rng(1).normal(0, 0.3, (self.outputs + 1, SIZE))
+            words[self.outputs] = 0
+            weights = [words, np.full((CONTEXT, SIZE), 1 / CONTEXT), *(np.pad(np.log(x)[:, None], ((0, 0), (SIZE, 0))) for x in (groups, within))]
+        self.weights = [w.astype(np.float32) for w in weights]
         self.steps = [np.full_like(w, 1e-3) for w in self.weights]
+        self.noise = [(NOISE * x).astype(np.float32) for x in (groups, within)]
 
     def _predictions(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Embeddings of a stretch of outputs, and the prediction for each but the first CONTEXT."""
+        """Embeddings of a stretch of outputs, and the prediction for each but the first CONTEXT, with a 1 for the bias."""
         words, distance = self.weights[0][outputs], self.weights[1]
         n = len(outputs) - CONTEXT
         total = np.zeros((n, SIZE), dtype=np.float32)
         for k in range(CONTEXT):
             total += words[CONTEXT - 1 - k :][:n] * distance[k]
-        return words, total
+        return words, np.concatenate([total, np.ones((n, 1), np.float32)], 1)
 
-    def train(self, outputs: np.ndarray, rng: np.random.Generator, rate: float) -> None:
-        none = len(self.frequency)
+    def _grouped(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """Places of the targets of each group, and the group's outputs."""
+        group = (target // GROUP).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.noise[0]) + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            yield order[ends[g] : ends[g + 1]], slice(g * GROUP, (g + 1) * GROUP)
+
+    def train(self, outputs: np.ndarray, rate: float) -> None:
         for at in range(CONTEXT, len(outputs), STEP):
             part = outputs[at - CONTEXT : at + STEP]
             words, predicted = self._predictions(part)
-            real = np.flatnonzero(part[CONTEXT:] < none)
+            real = np.flatnonzero(part[CONTEXT:] < self.outputs)
             if not len(real):
                 continue
             target, p = part[CONTEXT:][real], predicted[real]
-            noise = rng.choice(none, NOISE, p=self.frequency)
-            _, distance, out, bias = self.weights
-            true = np.einsum("ij,ij->i", p, out[target]) + bias[target, 0] - self.noise[target]
-            false = p @ out[noise].T + (bias[noise, 0] - self.noise[noise])
-            up = 1 / (1 + np.exp(np.minimum(true, 60)))
-            down = 1 / (1 + np.exp(np.minimum(-false, 60)))
-            moved = np.zeros_like(predicted)
-            moved[real] = up[:, None] * out[target] - down @ out[noise]
-            to_words, to_distance = np.zeros_like(words), np.empty_like(distance)
-            n = len(predicted)
+            _, distance, groups, out = self.weights
+            pull, to_groups = _contrast(p, target // GROUP, groups, self.noise[0])
+            to_out = np.zeros_like(out)
+            for rows, members in self._grouped(target):
+                more, to_out[members] = _contrast(p[rows], target[rows] % GROUP, out[members], self.noise[1][members])
+                pull[rows] += more
+            moved = np.zeros((len(predicted), SIZE), dtype=np.float32)
+            moved[real] = pull[:, :SIZE]
+            to_words, to_distance, n = np.zeros_like(words), np.empty_like(distance), len(predicted)
             for k in range(CONTEXT):
                 near = slice(CONTEXT - 1 - k, CONTEXT - 1 - k + n)
                 to_words[near] += moved * distance[k]
                 to_distance[k] = np.einsum("ij,ij->j", moved, words[near])
-            both = np.concatenate([np.concatenate([up[:, None] * p, up[:, None]], 1), np.concatenate([-(down.T @ p), -down.sum(axis=0)[:, None]], 1)])
-            to_out = _sums(np.concatenate([target, noise]), both, none)
-            to_context = _sums(part, to_words, none + 1)
-            to_context[none] = 0
-            for w, s, g in zip(self.weights, self.steps, (to_context, to_distance, to_out[:, :SIZE], to_out[:, SIZE:]), strict=True):
+            to_context = _sums(part, to_words, self.outputs + 1)
+            to_context[self.outputs] = 0
+            for w, s, g in zip(self.weights, self.steps, (to_context, to_distance, to_groups, to_out), strict=True):
                 g /= len(real)
                 s += g * g
                 w += rate * g / np.sqrt(s)
 
     def log10_probabilities(self, outputs: np.ndarray) -> np.ndarray:
-        """Of each output after those before it; the first CONTEXT have none."""
-        found = []
-        _, _, out, bias = self.weights
+        """Of each output after those before it; the first CONTEXT, and room between texts, have none."""
+        found = np.zeros(len(outputs))
+        _, _, groups, out = self.weights
         for at in range(CONTEXT, len(outputs), STEP):
             part = outputs[at - CONTEXT : at + STEP]
-            scores = self._predictions(part)[1] @ out.T
-            scores += bias[:, 0]
-            target = np.take_along_axis(scores, np.minimum(part[CONTEXT:], len(bias) - 1)[:, None], 1)[:, 0]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            found.append(target - top - np.log(np.exp(scores, out=scores).sum(axis=1)))
-        return np.concatenate([np.zeros(CONTEXT), *found]) / np.log(10)
+            real = np.flatnonzero(part[CONTEXT:] < self.outputs)
+            target, p = part[CONTEXT:][real], self._predictions(part)[1][real]
+            chosen = _chosen(p, target // GROUP, groups)
+            for rows, members in self._grouped(target):
+                chosen[rows] += _chosen(p[rows], target[rows] % GROUP, out[members])
+            found[at + real] = chosen
+        return found / np.log(10)
 
 
 def _counts(texts: DataFrame) -> DataFrame:
     """``word, n`` of all ``text``, the end of each text included."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, rows = [], 0
         for whole in batches:
-            for batch in text_parts(whole, 0, 4 * TEXT_BYTES):
+            for batch in text_parts(whole, 0, TEXT_BYTES):
                 words, _ = split_words(pc.ascii_lower(batch.column(0).cast(pa.string())))
-                found = words.value_counts()
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([found.field(0), pa.array([END])]),
-                                                  pa.concat_arrays([found.field(1), pa.array([len(batch)])])], names=["word", "n"])
+                word, n = words.value_counts().flatten()
+                found += [pa.table({"word": word, "n": n}), pa.table({"word": [END], "n": [len(batch)]})]
+                rows += len(word)
+                if rows > COUNTED:
+                    yield from added_up(found)
+                    found, rows = [], 0
+        if found:
+            yield from added_up(found)
+
+    def added_up(found: list[pa.Table]) -> list[pa.RecordBatch]:
+        return pa.concat_tables(found).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
 
     return texts.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -245,17 +292,17 @@ def train(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     sample = texts.filter(F.length("text").between(1, LONGEST)).select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(SAMPLE)
     rows = [r.text for r in sample.toLocalIterator()]
     if rows:
-        outputs, rng = _coded(pa.array(rows), v).outputs, np.random.default_rng(2)
+        outputs = _coded(pa.array(rows), v).outputs
         for k in range(ROUNDS):
-            first.train(outputs, rng, RATE / (k + 1))
+            first.train(outputs, RATE / (k + 1))
     start = first.weights
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, seen = Model(v, [w.copy() for w in start]), np.random.default_rng(TaskContext.get().partitionId()), 0
+        model, seen = Model(v, start), 0
         for whole in batches:
             for batch in text_parts(whole, 0, TEXT_BYTES):
                 x = _coded(batch.column(0), v)
-                model.train(x.outputs, rng, RATE / 2)
+                model.train(x.outputs, RATE / 2)
                 seen += len(x.word)
         if seen:
             values = np.concatenate([[1.0], *(w.ravel() for w in model.weights)]) * seen

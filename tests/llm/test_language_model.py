@@ -45,7 +45,7 @@ def test_scores(spark, monkeypatch, texts, sent):
 def test_probabilities_add_up_to_one(spark, texts):
     v = train(spark.createDataFrame([(t,) for t in texts[:300]], "text string")).vocabulary
     model = Model(v)
-    model.train(_coded(pa.array(texts[:300]), v).outputs, np.random.default_rng(0), 0.1)
+    model.train(_coded(pa.array(texts[:300]), v).outputs, 0.1)
     before = _coded(pa.array(["a1en a2en"]), v).outputs[: language_model.CONTEXT + 2]
     each = [10 ** model.log10_probabilities(np.append(before, k))[-1] for k in range(len(v.frequency))]
     assert sum(each) == pytest.approx(1, abs=1e-5)
