@@ -40,9 +40,9 @@ SAMPLE, LONGEST, ROUNDS = 1500, 20_000, 2
 #: How far a training step goes at first.
 RATE = 0.1
 #: Words of a training or scoring step, and bytes of texts that are read together.
-STEP, TEXT_BYTES = 8192, 1 << 22
+STEP, TEXT_BYTES = 8192, 1 << 21
 #: Distinct words of several parts that a task adds up before it passes them on.
-COUNTED = 1_500_000
+COUNTED = 800_000
 #: The word that ends a text.
 END = ""
 
