@@ -83,6 +83,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one job run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

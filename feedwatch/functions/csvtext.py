@@ -68,7 +68,8 @@ def decode_utf8_lenient(line: Column) -> Column:
 
 def _field_pattern(d: str) -> str:
     esc = "\\t" if d == "\t" else d
-    return esc + '("[^"]*+(?:""[^"]*+)*+"|[^' + esc + ']*+)'
+    # A field is quoted only if its closing quote ends it; else the quotes are part of its text.
+    return esc + '("[^"]*+(?:""[^"]*+)*+"(?=' + esc + '|$)|[^' + esc + ']*+)'
 
 
 def unquote(field: Column) -> Column:

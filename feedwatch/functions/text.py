@@ -3,7 +3,8 @@
 Spark has no Unicode normalisation function. Accent folding therefore uses tables derived from the
 Unicode database at import time: one ``translate`` for characters whose compatibility form (NFKD) is one
 character once its marks are gone, and a map for those that become several, such as ligatures and
-fractions. Only texts that hold one of the latter are taken apart.
+fractions. Only texts that still hold characters beyond ASCII after the first step are taken
+apart, and only those characters are looked up.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ def _fold_tables() -> tuple[str, str, dict[str, str]]:
 
 
 FOLD_FROM, FOLD_TO, FOLD_SEVERAL = _fold_tables()
-_SEVERAL = "[" + "".join(FOLD_SEVERAL) + "]"
 _PAIRS = "\n".join(f"{ch}\t{base}" for ch, base in FOLD_SEVERAL.items())
 
 # Unicode white space, including the no-break space, as a Java regex class.
@@ -45,8 +45,9 @@ def fold_accents(c: Column) -> Column:
     """Compatibility form (NFKD) of a text without its combining marks."""
     one = F.translate(c, FOLD_FROM, FOLD_TO)
     table = F.str_to_map(F.lit(_PAIRS), F.lit("\n"), F.lit("\t"))
-    parts = F.transform(F.split(one, ""), lambda x: F.coalesce(F.try_element_at(table, x), x))
-    return F.regexp_replace(F.when(one.rlike(_SEVERAL), F.array_join(parts, "")).otherwise(one), r"\p{M}+", "")
+    parts = F.transform(F.split(one, ""), lambda x: F.when(x > "\x7f", F.coalesce(F.try_element_at(table, x), x)).otherwise(x))
+    beyond = one.rlike(r"[^\x00-\x7F]")
+    return F.when(beyond, F.regexp_replace(F.array_join(parts, ""), r"\p{M}+", "")).otherwise(one)
 
 
 def norm_key(c: Column) -> Column:

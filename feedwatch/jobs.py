@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.config import DEFAULT, RunConfig
+from feedwatch.config import DEFAULT, RunConfig, new_work_dir
 from feedwatch.operators import audit, classify, coverage, links, monitoring, recovery, restatement, routing
+from feedwatch.plans import inventory
 from feedwatch.plans.context import FeedRun
 from feedwatch.sources import listings, mail
 from feedwatch.sources import report_files as rf
@@ -198,6 +199,20 @@ def refresh_inventory(spark: SparkSession, base: str, config: RunConfig = DEFAUL
     return _run(spark, base, config).inventory
 
 
+def refresh_inventory_incremental(spark: SparkSession, base: str, config: RunConfig = DEFAULT, snapshots: str | None = None) -> DataFrame:
+    """The inventory of the latest listing, reading only files that are new or changed since the stored snapshot.
+
+    ``snapshots`` is the folder where runs keep them. Without one, the earliest listing is read in full first, as
+    the run at its time would have done.
+    """
+    r = _run(spark, base, config)
+    if snapshots is None:
+        snapshots = new_work_dir(spark, "inventory")
+        earlier = r.t.replaced(landed_files=listings.first_listing(r.t.landed_files))
+        inventory.refresh_snapshot(FeedRun(spark, base, config, earlier), snapshots)
+    return inventory.inventory(r, inventory.refresh_snapshot(r, snapshots))
+
+
 def inventory_export(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
     return coverage.inventory_export(_run(spark, base, config).coverage)
 
@@ -374,9 +389,7 @@ def open_month_export(spark: SparkSession, base: str, config: RunConfig = DEFAUL
 
 
 def run_summary(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
-    r = _run(spark, base, config)
-    rows, _ = r.ingest
-    return restatement.run_summary(r.inbox, r.lines, rows, r.csv_headers, r.classified, r.feeds, config.as_of)
+    return _run(spark, base, config).restatement_summary
 
 
 def schema_align(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:

@@ -31,6 +31,12 @@ def history_dates(closing_history: DataFrame, appointment_history: DataFrame, ap
     return closing.unionByName(appt).filter(F.col("data_date").isNotNull()).distinct()
 
 
+def content_files(feeds: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Paths of the files whose content gives coverage: landed files of daily feeds."""
+    daily = F.broadcast(feeds.filter(F.col("frequency") == "daily").select("feed"))
+    return manifest.filter(~F.col("is_history")).join(daily, "feed", "left_semi").select("path")
+
+
 def file_sources(feeds: DataFrame, manifest: DataFrame, dates: DataFrame) -> DataFrame:
     """(feed, source, source_type, data_date) of landed files.
 

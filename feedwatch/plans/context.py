@@ -36,11 +36,7 @@ def shared(fn):
     @wraps(fn)
     def build(self):
         df = fn(self)
-        if not self.materialize:
-            return df
-        path = new_work_dir(self.spark, f"shared-{fn.__name__}")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.stored(df, fn.__name__) if self.materialize else df
 
     return cached_property(build)
 
@@ -60,6 +56,17 @@ class FeedRun:
         # Streaming micro-batches build short-lived runs; they skip the written tables.
         self.materialize = materialize
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to the shared work folder and read back."""
+        path = new_work_dir(self.spark, f"shared-{name}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def over_files(self, paths: DataFrame) -> FeedRun:
+        """A run over the report lines of some files alone; no other file is parsed for it."""
+        lines = self.lines.join(paths.select("path"), "path", "left_semi")
+        return FeedRun(self.spark, self.t.base, self.config, self.t.replaced(report_lines=lines), self.materialize)
+
     # ---- catalog -----------------------------------------------------------------
     @cached_property
     def feeds(self) -> DataFrame:
@@ -161,7 +168,10 @@ class FeedRun:
 
     @cached_property
     def file_sources(self) -> DataFrame:
-        return coverage.file_sources(self.feeds, self.manifest, self.file_dates)
+        # Where the dates of all files are known already, those of some aren't read again.
+        known = "file_dates" in self.__dict__
+        dates = self.file_dates if known else self.over_files(coverage.content_files(self.feeds, self.manifest)).file_dates
+        return coverage.file_sources(self.feeds, self.manifest, dates)
 
     @shared
     def coverage(self) -> DataFrame:
@@ -239,8 +249,9 @@ class FeedRun:
 
     @cached_property
     def collected(self) -> DataFrame:
+        dated = self.dated  # first, since the inventory then takes its dates from there
         return collection.collect_reports(
-            self.collect_candidates, self.decisions, self.fetched, self.dated, self.names, self.kept,
+            self.collect_candidates, self.decisions, self.fetched, dated, self.names, self.kept,
             self.collisions, self.config.window_start,
         )
 
@@ -255,7 +266,8 @@ class FeedRun:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return recovery.recovery_assign(self.recovery_routes, self.fetched, self.latest_dates, self.missing, self.feeds)
+        latest = self.latest_dates  # first, since the inventory then takes its dates from there
+        return recovery.recovery_assign(self.recovery_routes, self.fetched, latest, self.missing, self.feeds)
 
     @cached_property
     def recovered(self) -> DataFrame:
@@ -267,14 +279,25 @@ class FeedRun:
         rows, _ = self.ingest
         return classify.classify_by_schema(self.csv_headers, rows)
 
-    @cached_property
+    @shared
     def inbox(self) -> DataFrame:
         return restatement.inbox_files(self.listing)
 
+    @cached_property
+    def restated(self) -> FeedRun:
+        return self.over_files(self.inbox)
+
     @shared
     def batch(self) -> DataFrame:
-        rows, _ = self.ingest
-        return restatement.batch_rows(self.inbox, rows, self.classified, self.feeds)
+        rows, _ = self.restated.ingest
+        return restatement.batch_rows(self.inbox, rows, self.restated.classified, self.feeds)
+
+    @cached_property
+    def restatement_summary(self) -> DataFrame:
+        """Per restatement file: rows, dated rows, months, and whether the whole file succeeded."""
+        r = self.restated
+        rows, _ = r.ingest
+        return restatement.run_summary(self.inbox, r.lines, rows, r.csv_headers, r.classified, self.feeds, self.config.as_of)
 
     @shared
     def aligned(self) -> DataFrame:

@@ -25,8 +25,7 @@ def consolidate(run: FeedRun, history_dest: str, export_dest: str) -> DataFrame:
     sinks.history_write(run.spark, run.counted, history_dest)
     exports = restatement.open_month_export(run.batch, run.config.as_of)
     sinks.write_open_month_exports(run.batch, exports, export_dest)
-    rows, _ = run.ingest
-    return restatement.run_summary(run.inbox, run.lines, rows, run.csv_headers, run.classified, run.feeds, run.config.as_of)
+    return run.restatement_summary
 
 
 def consolidate_history(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:

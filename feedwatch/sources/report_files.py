@@ -107,31 +107,18 @@ def _mentions(fields: Column, token: str) -> Column:
 def header_locate(lines: DataFrame, dialect: DataFrame, token: str = "data") -> DataFrame:
     """Header line per (path, sheet): the first of the first six lines with a field containing ``token``.
 
-    A delimiter qualifies when it splits the line and a field contains the token;
-    ';', ',' and tab are tried in that order. A line with none of them qualifies
-    as a single field."""
+    A line is split by the first of ';', ',' and tab that occurs in it, quoted or not; a line with
+    none of them is a single field."""
     text = decoded_lines(file_head(lines, HEADER_SEARCH_LINES), dialect)
     keys = ["path", "sheet", "line_no", "pos"]
-    names = {";": "semi", ",": "comma", "\t": "tab"}
-    # Staged projections: each split and each flag array is computed once per line.
-    split = text.select(
-        *keys, (~F.col("text").rlike("[;,\t]")).alias("no_delim"),
-        *[csvtext.split_fields(F.col("text"), F.lit(d)).alias(f"f_{n}") for d, n in names.items()],
-    )
-    flagged = split.select(
-        *keys, "no_delim", *[f"f_{n}" for n in names.values()],
-        *[F.array_position(_mentions(F.col(f"f_{n}"), token), True).cast("int").alias(f"p_{n}") for n in names.values()],
-    )
-    cand = None
-    for d, n in names.items():
-        qualifies = (F.col(f"p_{n}") > 0) & ((F.size(f"f_{n}") > 1) | F.col("no_delim"))
-        hit = F.struct(
-            F.lit(d).alias("delimiter"),
-            (F.col(f"p_{n}") - 1).alias("date_pos"),
-            strip_ws(F.get(F.col(f"f_{n}"), F.col(f"p_{n}") - 1)).alias("date_column"),
-        )
-        cand = F.when(qualifies, hit) if cand is None else cand.when(qualifies, hit)
-    q = flagged.select(*keys, cand.alias("h"))
+    delimiter = F.lit(";")
+    for d in reversed(csvtext.DELIMITERS):
+        delimiter = F.when(F.instr("text", d) > 0, F.lit(d)).otherwise(delimiter)
+    # Staged projections: the split and the search of each line are done once.
+    split = text.select(*keys, delimiter.alias("delimiter"), "text").withColumn("fields", csvtext.split_fields(F.col("text"), F.col("delimiter")))
+    flagged = split.withColumn("date_pos", (F.array_position(_mentions(F.col("fields"), token), True) - 1).cast("int"))
+    hit = F.struct("delimiter", "date_pos", strip_ws(F.get("fields", F.col("date_pos"))).alias("date_column"))
+    q = flagged.select(*keys, F.when(F.col("date_pos") >= 0, hit).alias("h"))
     found = q.groupBy("path", "sheet").agg(
         F.min_by(F.when(F.col("h").isNotNull(), F.struct("line_no", "pos", "h")), F.when(F.col("h").isNotNull(), F.col("line_no"))).alias("m")
     )

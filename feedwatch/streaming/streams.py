@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwatch.config import DEFAULT, RunConfig, new_work_dir
+from feedwatch.config import DEFAULT, RunConfig, new_work_dir, path_exists
 from feedwatch.operators import audit, links
 from feedwatch.plans import sinks
 from feedwatch.plans.context import FeedRun
@@ -48,7 +48,7 @@ def append_batch(df: DataFrame, batch_id: int, dest: str) -> None:
 
 def read_state(spark: SparkSession, dest: str, name: str) -> DataFrame:
     """Accumulated rows of a state table (empty before the first batch)."""
-    if not _exists(spark, dest):
+    if not path_exists(spark, dest):
         return spark.createDataFrame([], SCHEMAS[name])
     schema = T.StructType(SCHEMAS[name].fields + [T.StructField(BATCH, T.LongType())])
     return spark.read.schema(schema).parquet(dest).drop(BATCH)
@@ -59,12 +59,6 @@ def run_available_now(stream: DataFrame, on_batch: Callable[[DataFrame, int], No
     q.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _state_tables(spark: SparkSession, base: str, work: str, streamed: list[str]) -> Tables:
     t = Tables(spark, base)
     return t.replaced(**{n: read_state(spark, f"{work}/state/{n}", n) for n in streamed})
@@ -98,7 +92,7 @@ def stream_new_links(spark: SparkSession, base: str, config: RunConfig = DEFAULT
     def after(batch_id: int) -> None:
         run = FeedRun(spark, base, config, _state_tables(spark, base, work, ["mail_messages"]))
         fresh = links.new_links(run.routed, run.t.ledger_records)
-        if _exists(spark, emitted):
+        if path_exists(spark, emitted):
             fresh = fresh.join(spark.read.parquet(emitted).select("feed", "url"), ["feed", "url"], "left_anti")
         first = fresh.join(run.routed, ["feed", "message_id", "url"]).groupBy("feed", "url").agg(
             F.min(F.struct("received_at", "message_id")).alias("m")
@@ -143,7 +137,7 @@ def _coverage_run(spark: SparkSession, base: str, config: RunConfig, work: str)
     state = _state_tables(spark, base, work, ["landed_files", "report_lines"])
     run = FeedRun(spark, base, config, state)
     # The latest refresh of each path wins; paths refreshed with no date give none.
-    if _exists(spark, dates_dest):
+    if path_exists(spark, dates_dest):
         d = spark.read.parquet(dates_dest)
         last = d.groupBy("path").agg(F.max(BATCH).alias(BATCH))
         run.__dict__["file_dates"] = d.join(last, ["path", BATCH]).filter(F.col("data_date").isNotNull()).select("path", "data_date").distinct()
@@ -175,7 +169,7 @@ def stream_daily_arrivals(spark: SparkSession, base: str, config: RunConfig = DE
         append_batch(rows, batch_id, arrivals)
 
     run_available_now(table_stream(spark, base, "ledger_records"), on_batch, f"{work}/checkpoints/ledger")
-    if not _exists(spark, arrivals):
+    if not path_exists(spark, arrivals):
         return spark.createDataFrame([], "day date, arrivals bigint, quota_met boolean")
     per_day = spark.read.parquet(arrivals).groupBy("day").agg(F.countDistinct("url").alias("arrivals"))
     return per_day.select("day", "arrivals", (F.col("arrivals") >= config.daily_quota).alias("quota_met"))

@@ -11,6 +11,7 @@ from feedwatch.functions.links import link_ext, link_expired, link_prefix
 from feedwatch.functions.text import norm_key, slug
 from feedwatch.operators.links import extract_links
 from feedwatch.plans import sinks
+from feedwatch.sources import report_files
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -175,6 +176,18 @@ def test_empty_and_long_fields_keep_their_place(spark):
     assert got == [["", "a", "b"], ["", "", ""], ["a", "b"], ["a", 'b;"c"', ""], [""], ["1", "x;" * 50_000, "2"]]
 
 
+def test_quotes_that_end_inside_a_field_are_text(spark):
+    df = spark.createDataFrame([('"a"b;c',), ('x;"d;e"',), ('"a;b"c;d',)], "x string")
+    assert [r.f for r in df.select(csvtext.split_fields(F.col("x"), F.lit(";")).alias("f")).collect()] == [['"a"b', "c"], ["x", "d;e"], ['"a', 'b"c', "d"]]
+
+
+def test_header_is_split_by_the_first_delimiter_that_occurs(spark):
+    rows = [("f", "", i, bytearray(x.encode())) for i, x in enumerate(["Unidade", '"a;b",Data,Valor', "Data do dia,Valor"])]
+    lines = spark.createDataFrame(rows, "path string, sheet string, line_no long, line binary")
+    found = report_files.header_locate(lines, report_files.csv_dialect_profile(lines)).first()
+    assert (found.header_line_no, found.delimiter, found.date_column) == (1, ";", 'b",Data,Valor')
+
+
 def test_keys_fold_every_compatible_character(spark):
     assert one_col(spark, ["Lệ phí", "ﬁnal ½", "ＡＢＣ", "№ 5"], norm_key) == ["le phi", "final 1⁄2", "abc", "no 5"]
 

@@ -108,7 +108,7 @@ def test_latest_file_wins_a_date(spark):
 
 
 def test_recovery_pairs_links_with_gaps(spark):
-    feeds = spark.createDataFrame([("b", 1, "daily")], "feed string, lag_days int, frequency string")
+    feeds = spark.createDataFrame([("b", 1, "daily", False)], "feed string, lag_days int, frequency string, use_mail_date boolean")
     received = dt.datetime(2026, 6, 10, 8)
     routed = spark.createDataFrame(
         [(10 + i, f"u{i}", "p", "b", received - dt.timedelta(minutes=i)) for i in range(3)],
@@ -127,6 +127,33 @@ def test_recovery_pairs_links_with_gaps(spark):
     }
 
 
+def test_recovered_files_dated_by_their_mail(spark):
+    """A file of birth dates fills a gap instead of taking the latest birthday; a link never tried stays unknown."""
+    feeds = spark.createDataFrame([("staff", 0, "weekly", True), ("sales", 0, "daily", False)],
+                                  "feed string, lag_days int, frequency string, use_mail_date boolean")
+    received = dt.datetime(2026, 6, 10, 8)
+    routed = spark.createDataFrame([(1, "a", "p", "staff", received), (2, "b", "p", "sales", received), (3, "c", "p", "sales", received)],
+                                   "message_id long, url string, prefix string, feed string, received_at timestamp_ntz")
+    fetched = spark.createDataFrame([("a", True, "/a"), ("b", True, "/b")], "url string, ok boolean, body_path string")
+    latest = spark.createDataFrame([("/a", D(1980, 1, 1)), ("/b", D(2026, 6, 1))], "path string, latest_date date")
+    missing = spark.createDataFrame([("staff", D(2026, 6, 3))], "feed string, missing_date date")
+    assigned = recovery.recovery_assign(routed, fetched, latest, missing, feeds)
+    got = {r.url: (r.fetched, r.content_date, r.ref_date, r.date_source) for r in assigned.collect()}
+    assert got == {"a": (True, None, D(2026, 6, 3), "gap"), "b": (True, D(2026, 6, 1), D(2026, 6, 1), "content"),
+                   "c": (None, None, D(2026, 6, 9), "fallback")}
+    named = recovery.recover_gap_files(assigned, feeds.withColumn("prefix", F.col("feed")), D(2026, 1, 1))
+    assert {r.url: r.status for r in named.collect()} == {"a": "recovered", "b": "recovered", "c": "failed"}
+
+
+def test_ranks_span_hours(spark):
+    start = dt.datetime(2026, 6, 10, 8)
+    rows = [(f, f"u{i % 7}{i}", i % 5, start + dt.timedelta(minutes=25 * (i % 11))) for i in range(80) for f in "ab"[: 1 + i % 2]]
+    got = recovery.newest_first_rank(spark.createDataFrame(rows, "feed string, url string, message_id long, received_at timestamp_ntz")).collect()
+    for f in "ab":
+        mine = sorted((r for r in rows if r[0] == f), key=lambda r: (-r[3].timestamp(), r[2], r[1]))
+        assert {r.url: r.rank for r in got if r.feed == f} == {r[1]: i for i, r in enumerate(mine)}
+
+
 def test_fetch_policy(spark):
     at = dt.datetime(2026, 6, 1)
     log = spark.createDataFrame([
