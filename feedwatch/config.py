@@ -83,10 +83,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _file_system(spark, path)
+    return files.exists(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, on any file system that Spark reads."""
+    files, p = _file_system(spark, path)
+    return files.exists(p) and files.getFileStatus(p).isFile()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -11,7 +11,7 @@ from feedwatch.config import DEFAULT, RunConfig, new_work_dir
 from feedwatch.operators import audit, classify, coverage, links, monitoring, recovery, restatement, routing
 from feedwatch.plans import inventory
 from feedwatch.plans.context import FeedRun
-from feedwatch.sources import listings, mail
+from feedwatch.sources import ledger, listings, mail
 from feedwatch.sources import report_files as rf
 
 
@@ -284,6 +284,17 @@ def ledger_import(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -
     )
 
 
+def restated_file_ledger(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Ledger entry of each restated file: the history workbook or export file that took its latest month."""
+    return _run(spark, base, config).restated_files
+
+
+def ledger_after_cycle(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """The link ledger as the next run finds it, and which step of this cycle wrote each record."""
+    r = _run(spark, base, config)
+    return ledger.ledger_after_cycle(r.ledger, r.writes)
+
+
 def keyword_attribution(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
     return _run(spark, base, config).attribution.select("url", "feed", "status", "recency_at")
 

@@ -172,6 +172,23 @@ def run_summary(inbox: DataFrame, lines: DataFrame, rows: DataFrame, headers: Da
     )
 
 
+def restated_file_ledger(summary: DataFrame, routes: DataFrame, exports: DataFrame, inbox: DataFrame, feeds: DataFrame, manual_prefix: str) -> DataFrame:
+    """Ledger entry of each restatement file that succeeded: which history workbook or export file took its latest
+    month. Of files that share a name, the path last in byte order counts."""
+    latest = routes.groupBy("path", "feed").agg(F.max(F.struct("month", "route")).alias("m")).select("path", "feed", "m.month", "m.route")
+    last_path = F.element_at("history_paths", -1)
+    workbook = feeds.select("feed", F.when(F.size("history_paths") > 0, F.regexp_extract(last_path, r"([^/]+)$", 1)).alias("workbook"))
+    files = (
+        summary.filter("ok").select("path").join(inbox.select("path", F.col("file_name").alias("listed_name")), "path")
+        .join(latest, "path").join(F.broadcast(workbook), "feed", "left")
+        .join(exports.select("feed", "month", "file_name"), ["feed", "month"], "left")
+        .select("path", F.concat(F.lit(manual_prefix), F.col("listed_name")).alias("url"),
+                F.when(F.col("route") == "history", F.col("workbook")).otherwise(F.col("file_name")).alias("file_name"))
+    )
+    return files.groupBy("url").agg(F.max(F.struct("path", "file_name")).alias("f")).select(
+        "url", F.lit("downloaded").alias("status"), F.col("f.file_name").alias("file_name"))
+
+
 def _number(c: Column) -> Column:
     v = strip_ws(c)
     dec = F.when(F.instr(v, ",") > 0, F.replace(F.replace(v, F.lit("."), F.lit("")), F.lit(","), F.lit("."))).otherwise(v)
@@ -200,11 +217,16 @@ def schema_align(batch: DataFrame) -> DataFrame:
     )
 
 
-def counted_batch(aligned: DataFrame, as_of: date) -> DataFrame:
-    """Closed-month batch rows of the file that wins each (feed, date): greatest (mtime, path)."""
-    closed = aligned.filter(
+def closed_rows(aligned: DataFrame, as_of: date) -> DataFrame:
+    """Batch rows dated before the current month, with their ``data_date``."""
+    return aligned.filter(
         F.col("closing_at").isNotNull() & (F.col("closing_at") < F.lit(as_of.replace(day=1)).cast("timestamp_ntz"))
     ).withColumn("data_date", F.to_date("closing_at"))
+
+
+def counted_batch(aligned: DataFrame, as_of: date) -> DataFrame:
+    """Closed-month batch rows of the file that wins each (feed, date): greatest (mtime, path)."""
+    closed = closed_rows(aligned, as_of)
     win = closed.groupBy("feed", "data_date").agg(F.max(F.struct("mtime", "path")).alias("w")).select(
         "feed", "data_date", F.col("w.path").alias("path")
     )

@@ -173,6 +173,10 @@ class FeedRun:
         dates = self.file_dates if known else self.over_files(coverage.content_files(self.feeds, self.manifest)).file_dates
         return coverage.file_sources(self.feeds, self.manifest, dates)
 
+    def use_file_sources(self, sources: DataFrame) -> None:
+        """Take the coverage of landed files from a stored inventory instead of reading their lines."""
+        self.__dict__["file_sources"] = sources
+
     @shared
     def coverage(self) -> DataFrame:
         return coverage.source_coverage(self.history_sources, self.file_sources)
@@ -292,6 +296,22 @@ class FeedRun:
         rows, _ = self.restated.ingest
         return restatement.batch_rows(self.inbox, rows, self.restated.classified, self.feeds)
 
+    @cached_property
+    def exports(self) -> DataFrame:
+        return restatement.open_month_export(self.batch, self.config.as_of)
+
+    @cached_property
+    def restated_files(self) -> DataFrame:
+        routes = restatement.month_route(self.batch, self.config.as_of)
+        return restatement.restated_file_ledger(
+            self.restatement_summary, routes, self.exports, self.inbox, self.feeds, self.config.manual_prefix)
+
+    @cached_property
+    def writes(self) -> DataFrame:
+        """What this cycle records in the ledger."""
+        collected = self.collected
+        return ledger.cycle_writes(self.restated_files, self.recovered, collected)
+
     @cached_property
     def restatement_summary(self) -> DataFrame:
         """Per restatement file: rows, dated rows, months, and whether the whole file succeeded."""
@@ -303,6 +323,11 @@ class FeedRun:
     def aligned(self) -> DataFrame:
         return restatement.schema_align(self.batch)
 
+    @cached_property
+    def counted_rows(self) -> DataFrame:
+        """Closed-month rows of all restatement files, whichever file wins a date."""
+        return restatement.closed_rows(self.aligned, self.config.as_of)
+
     @cached_property
     def counted(self) -> DataFrame:
         return restatement.counted_batch(self.aligned, self.config.as_of)

@@ -20,6 +20,14 @@ from feedwatch.plans.context import FeedRun
 from feedwatch.sources.tables import CLOSING_COLUMNS, CLOSING_HISTORY, LEDGER_RECORDS
 
 
+LANDING_KEYS = ["feed", "ref_date", "file_name"]
+LANDING = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("sheet", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.BinaryType()), T.StructField("landed_at", T.TimestampNTZType()), T.StructField("feed", T.StringType()),
+    T.StructField("ref_date", T.DateType()), T.StructField("file_name", T.StringType()),
+])
+
+
 def rebalanced(*keys: str):
     """Cluster rows by the output partition keys before a partitioned write.
 
@@ -33,29 +41,29 @@ def rebalanced(*keys: str):
     return apply
 
 
-def landing_write(stored: DataFrame, lines: DataFrame, dest: str) -> DataFrame:
-    """Store each accepted payload (its lines) under feed / ref_date with its canonical file name."""
+def landing_write(stored: DataFrame, lines: DataFrame, dest: str, landed_at: datetime) -> None:
+    """Store each accepted payload (its lines) under feed, ref_date and its canonical file name. A payload
+    replaces one stored before under that name."""
     payload = stored.select("feed", "ref_date", "file_name", "url", F.col("body_path").alias("path")).join(lines, "path")
     (
-        payload.select("feed", "ref_date", "file_name", "url", "sheet", "line_no", "line")
-        .transform(rebalanced("feed", "ref_date"))
-        .write.mode("append").partitionBy("feed", "ref_date").parquet(dest)
+        payload.select("feed", "ref_date", "file_name", "url", "sheet", "line_no", "line", F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"))
+        .transform(rebalanced(*LANDING_KEYS))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LANDING_KEYS).parquet(dest)
     )
-    return payload
+
+
+def read_landing(spark: SparkSession, dest: str) -> DataFrame:
+    """Stored payload lines with the path that listings give their file."""
+    t = spark.read.schema(LANDING).parquet(dest)
+    return t.withColumn("path", F.concat(F.lit(dest.rstrip("/") + "/"), F.col("feed"), F.lit("/"), F.col("file_name")))
 
 
 def landed_listing(spark: SparkSession, dest: str, listed_at: datetime) -> DataFrame:
     """A listing of what ``landing_write`` stored, in the shape of the folder listings."""
-    t = spark.read.parquet(dest)
-    return t.groupBy("feed", "ref_date", "file_name").agg(F.sum(F.length("line") + 1).alias("length")).select(
-        F.lit(listed_at).cast("timestamp_ntz").alias("listed_at"),
-        "feed",
-        F.concat(F.lit(dest.rstrip("/") + "/"), F.col("feed"), F.lit("/"), F.col("file_name")).alias("path"),
-        "file_name",
-        F.lit(listed_at).cast("timestamp_ntz").alias("mtime"),
-        F.col("length").cast("bigint"),
-        F.lit(False).alias("is_history"),
-    )
+    return read_landing(spark, dest).groupBy("feed", "path", "file_name").agg(
+        F.sum(F.length("line") + 1).alias("length"), F.max("landed_at").alias("mtime")
+    ).select(F.lit(listed_at).cast("timestamp_ntz").alias("listed_at"), "feed", "path", "file_name", "mtime",
+             F.col("length").cast("bigint").alias("length"), F.lit(False).alias("is_history"))
 
 
 def _month(c):
@@ -93,6 +101,11 @@ def history_write(spark: SparkSession, counted: DataFrame, dest: str) -> DataFra
     return read_history(spark, dest)
 
 
+def read_history_months(spark: SparkSession, dest: str) -> DataFrame:
+    """Published history with the ``month`` of each row's partition."""
+    return _read_partitioned(spark, dest)
+
+
 def _read_partitioned(spark: SparkSession, dest: str) -> DataFrame:
     schema = T.StructType(CLOSING_HISTORY.fields + [T.StructField("month", T.DateType())])
     return spark.read.schema(schema).parquet(dest)
@@ -112,46 +125,6 @@ def append_ledger(writes: DataFrame, dest: str) -> None:
     out.select(*cols).write.mode("append").parquet(dest)
 
 
-def ledger_writes(outcomes: DataFrame, run_id: int, seq: int, at: datetime) -> DataFrame:
-    """Ledger writes for one step's outcomes (url, status, file_name, ref_date[, subject]).
-
-    A step writes each url once; ``seq`` is the step's position in the run, so a
-    later step's write for the same url replaces an earlier one.
-    """
-    o = outcomes
-    if "subject" not in o.columns:
-        o = o.withColumn("subject", F.lit(None).cast("string"))
-    return o.select(
-        "url",
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(seq).cast("bigint").alias("seq"),
-        "status",
-        F.lit(at.strftime("%Y-%m-%dT%H:%M:%S")).alias("at"),
-        F.col("file_name").alias("file"),
-        F.col("ref_date").cast("string").alias("link_date"),
-        "subject",
-    )
-
-
-def with_known_files(writes: DataFrame, records: DataFrame) -> DataFrame:
-    """``writes`` whose ``known`` links keep the file, date and time of their latest record; else a
-    later run would take them for links without a file and fetch them again."""
-    kept = ["at", "file", "link_date"]
-    old = records.withColumn("file", F.coalesce("file", "file_name")).groupBy("url").agg(F.max_by(F.struct(*kept), F.struct("run_id", "seq")).alias("old"))
-    known = F.col("status") == "known"
-    joined = writes.join(old, "url", "left")
-    return joined.select(*[F.when(known, F.coalesce(F.col(f"old.{c}"), F.col(c))).otherwise(F.col(c)).alias(c) if c in kept else F.col(c)
-                           for c in writes.columns])
-
-
-def write_coverage_snapshot(coverage: DataFrame, dest: str, run_stamp: datetime) -> None:
-    """Append this run's coverage rows under a run stamp; earlier snapshots stay readable."""
-    (
-        coverage.withColumn("run_at", F.lit(run_stamp).cast("timestamp_ntz"))
-        .write.mode("append").partitionBy("run_at").parquet(dest)
-    )
-
-
 def export_inventory_json(export: DataFrame, dest: str, updated_at: datetime) -> None:
     """The inventory as JSON lines, one object per feed, stamped with its update time."""
     (
@@ -210,7 +183,7 @@ def landing_write_job(spark: SparkSession, base: str, config: RunConfig = DEFAUL
     run = FeedRun(spark, base, config)
     dest = new_work_dir(spark, "landing") + "/landing"
     stored = run.collected.filter(F.col("status") == "downloaded").join(run.fetched.select("url", "body_path"), "url")
-    landing_write(stored, run.lines, dest)
+    landing_write(stored, run.lines, dest, config.as_of_ts)
     return landed_listing(spark, dest, config.as_of_ts)
 
 

@@ -67,6 +67,51 @@ def ledger_import(records: DataFrame, manual_prefix: str = "manual://drive/") ->
     return latest.select("url", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
+#: Steps of a cycle that write to the ledger, in order, and the outcomes that each records. A known link keeps its
+#: record, and a failed one is left out so that the next cycle fetches it again.
+RECORDED = {
+    "restated": ["downloaded"],
+    "recover": ["recovered", "ignored_before_cutoff"],
+    "collect": ["downloaded", "collision", "skipped"],
+}
+
+
+def cycle_writes(restated: DataFrame, recovered: DataFrame, collected: DataFrame) -> DataFrame:
+    """What a cycle records: one write per url and step (``url, status, file_name, link_date, writer, seq``).
+
+    If several feeds write a url in one step, the status named first in ``RECORDED`` wins, then the feed first
+    in byte order.
+    """
+    steps = {
+        "restated": restated.select("url", "status", "file_name", F.lit(None).cast("date").alias("link_date"), F.lit("").alias("feed")),
+        "recover": recovered.select("url", "status", "file_name", F.col("ref_date").alias("link_date"), "feed"),
+        "collect": collected.select("url", "status", F.when(F.col("status") != "skipped", F.col("file_name")).alias("file_name"),
+                                    F.col("ref_date").alias("link_date"), "feed"),
+    }
+    out = None
+    for seq, (writer, statuses) in enumerate(RECORDED.items()):
+        place = F.array_position(F.array(*map(F.lit, statuses)), F.col("status"))
+        rows = steps[writer].filter(F.col("status").isin(statuses)).groupBy("url").agg(
+            F.min_by(F.struct("status", "file_name", "link_date"), F.struct(place, "feed")).alias("w")
+        ).select("url", "w.*", F.lit(writer).alias("writer"), F.lit(seq).alias("seq"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def ledger_after_cycle(current: DataFrame, writes: DataFrame) -> DataFrame:
+    """The ledger as the next run finds it: earlier records, each replaced whole by the cycle's last write for its url."""
+    columns = ["status", "file_name", "link_date", "writer"]
+    earlier = current.select("url", "status", "file_name", "link_date", F.lit("earlier").alias("writer"), F.lit(-1).alias("seq"))
+    last = earlier.unionByName(writes).groupBy("url").agg(F.max_by(F.struct(*columns), F.col("seq")).alias("w"))
+    return last.select("url", "w.*")
+
+
+def as_records(writes: DataFrame, run_id: int, at: datetime) -> DataFrame:
+    """A cycle's writes in the form of the ledger's records."""
+    return writes.select("url", F.lit(run_id).cast("bigint").alias("run_id"), F.col("seq").cast("bigint").alias("seq"), "status",
+                         F.lit(at.strftime("%Y-%m-%dT%H:%M:%S")).alias("at"), F.col("file_name").alias("file"), F.col("link_date").cast("string").alias("link_date"))
+
+
 def read_ledger(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
     """Load a ledger table; a missing or unreadable one reads as empty, with the reason returned."""
     try:

@@ -190,11 +190,3 @@ def test_header_is_split_by_the_first_delimiter_that_occurs(spark):
 
 def test_keys_fold_every_compatible_character(spark):
     assert one_col(spark, ["Lệ phí", "ﬁnal ½", "ＡＢＣ", "№ 5"], norm_key) == ["le phi", "final 1⁄2", "abc", "no 5"]
-
-
-def test_known_links_keep_their_file(spark):
-    columns = "url string, run_id long, seq long, status string, at string, file string, link_date string"
-    records = spark.createDataFrame([("u", 1, 0, "downloaded", "t1", "f.csv", "2026-01-02")], columns).withColumn("file_name", F.lit(None).cast("string"))
-    writes = spark.createDataFrame([("u", 2, 0, "known", "t2", None, None), ("v", 2, 0, "downloaded", "t2", "g.csv", "2026-01-03")], columns)
-    got = {r.url: (r.at, r.file, r.link_date) for r in sinks.with_known_files(writes, records).collect()}
-    assert got == {"u": ("t1", "f.csv", "2026-01-02"), "v": ("t2", "g.csv", "2026-01-03")}
