@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.config import DEFAULT, RunConfig, new_work_dir
-from feedwatch.operators import audit, classify, coverage, links, monitoring, recovery, restatement, routing
+from feedwatch.operators import audit, classify, coverage, links, monitoring, recovery, rejects, restatement, routing, units
 from feedwatch.plans import inventory
 from feedwatch.plans.context import FeedRun
-from feedwatch.sources import ledger, listings, mail
+from feedwatch.sources import ledger, listings, mail, workbooks
 from feedwatch.sources import report_files as rf
 
 
@@ -317,6 +317,54 @@ def collection_run_summary(spark: SparkSession, base: str, config: RunConfig = D
     return monitoring.collection_run_summary(_run(spark, base, config).ledger_writes)
 
 
+# ---- units, rejects and workbooks ---------------------------------------------------------
+
+def unit_gaps(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Days on which a single unit's daily report is missing, and whether other units delivered theirs."""
+    r = _run(spark, base, config)
+    return units.unit_gaps(r.unit_days, r.coverage)
+
+
+def delivery_punctuality(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Per unit, feed and month, how many daily reports came on time, late or never."""
+    r = _run(spark, base, config)
+    return units.delivery_punctuality(r.unit_days, r.coverage, r.t.landed_files, r.feeds)
+
+
+def incomplete_days(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """How full each delivered day is, compared with the unit's usual volume on that weekday."""
+    r = _run(spark, base, config).over_daily_files()
+    return units.incomplete_days(r.coverage, r.dated_row_counts, r.feeds)
+
+
+def quarantine_report(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Everything the jobs reject, counted by stage, source and reason. The rejects themselves are written to the
+    work folder."""
+    return rejects.quarantine_report(_run(spark, base, config).rejects)
+
+
+def workbook_date_serials(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """The date in each workbook row, stored as a serial number or as text."""
+    r = _run(spark, base, config)
+    rows = workbooks.sheet_rows(workbooks.workbook_lines(r.t.history_lines, r.lines), r.listing, r.feeds)
+    return workbooks.with_stored_date(rows).select("path", "sheet", "line_no", "feed", "raw_value", "data_date", "date_kind")
+
+
+def import_history_workbooks(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Closed accounts of the history workbooks, in the closing history's columns."""
+    r = _run(spark, base, config)
+    return workbooks.closing_workbook_rows(r.t.history_lines, r.listing, r.feeds)
+
+
+def compare_history_workbooks(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """On which dates the history workbooks and the closing history disagree. The rows found on one side only are
+    written to the work folder."""
+    r = _run(spark, base, config)
+    imported = workbooks.closing_workbook_rows(r.t.history_lines, r.listing, r.feeds)
+    compared = r.stored(workbooks.compare_with_history(imported, r.t.closing_history), "history-comparison")
+    return workbooks.differences_by_date(compared)
+
+
 # ---- collection and recovery -------------------------------------------------------------
 
 def fetch_objects(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:

@@ -195,25 +195,27 @@ def _number(c: Column) -> Column:
     return dec.try_cast("double")
 
 
+def closing_fields(header: Column, cells: Column) -> dict[str, Column]:
+    """The closing history's fields from a row's cells, typed, by the header names that each may have."""
+    names = _header_names(header)
+    picked = {k: cell(names, cells, *v) for k, v in CLOSING_FIELD_HEADERS.items() if k != "closing_at"}
+    return picked | {
+        "professional_id": strip_ws(picked["professional_id"]).try_cast("bigint"),
+        "amount": _number(picked["amount"]),
+        "quantity": strip_ws(picked["quantity"]).try_cast("int"),
+    }
+
+
 def schema_align(batch: DataFrame) -> DataFrame:
     """Restated closing-account rows projected onto the closing history's columns and types."""
     b = batch.filter(F.col("feed").isin(CLOSING_FEEDS))
-    names = _header_names(F.col("header"))
-    cells = F.col("cells")
-    h = {k: cell(names, cells, *v) for k, v in CLOSING_FIELD_HEADERS.items()}
-    picked = b.select("path", "line_no", "feed", "file_name", "mtime", *[h[k].alias(f"_{k}") for k in h])
+    fields = closing_fields(F.col("header"), F.col("cells"))
+    closing_at = cell(_header_names(F.col("header")), F.col("cells"), *CLOSING_FIELD_HEADERS["closing_at"])
+    picked = b.select("path", "line_no", "feed", "file_name", "mtime", closing_at.alias("_closing_at"), *[c.alias(k) for k, c in fields.items()])
     dated = with_business_date(picked, "_closing_at", "_closing_day")
     return dated.select(
-        "path", "line_no", "feed",
-        F.col("_closing_day").cast("timestamp_ntz").alias("closing_at"),
-        F.col("_entry_id").alias("entry_id"),
-        F.col("_item").alias("item"),
-        strip_ws(F.col("_professional_id")).try_cast("bigint").alias("professional_id"),
-        F.col("_customer").alias("customer"),
-        _number(F.col("_amount")).alias("amount"),
-        strip_ws(F.col("_quantity")).try_cast("int").alias("quantity"),
-        F.col("file_name").alias("source_file"),
-        "mtime",
+        "path", "line_no", "feed", F.col("_closing_day").cast("timestamp_ntz").alias("closing_at"),
+        "entry_id", "item", "professional_id", "customer", "amount", "quantity", F.col("file_name").alias("source_file"), "mtime",
     )
 
 

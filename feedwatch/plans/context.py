@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.config import DEFAULT, RunConfig, new_work_dir
-from feedwatch.operators import audit, classify, collection, coverage, links, recovery, restatement, routing
+from feedwatch.operators import audit, classify, collection, coverage, links, recovery, rejects, restatement, routing, units
 from feedwatch.sources import fetch, ledger, listings, mail
 from feedwatch.sources import report_files as rf
 from feedwatch.sources.tables import Tables
@@ -67,6 +67,10 @@ class FeedRun:
         lines = self.lines.join(paths.select("path"), "path", "left_semi")
         return FeedRun(self.spark, self.t.base, self.config, self.t.replaced(report_lines=lines), self.materialize)
 
+    def over_daily_files(self) -> FeedRun:
+        """A run over the lines of daily feeds' files alone."""
+        return self.over_files(coverage.content_files(self.feeds, self.manifest))
+
     # ---- catalog -----------------------------------------------------------------
     @cached_property
     def feeds(self) -> DataFrame:
@@ -136,8 +140,12 @@ class FeedRun:
         return rf.data_rows(self.lines, self.dialect, self.headers)
 
     @shared
+    def dated_row_counts(self) -> DataFrame:
+        return rf.dated_row_counts(self.rows)
+
+    @cached_property
     def file_dates(self) -> DataFrame:
-        return rf.file_dates(self.rows)
+        return rf.file_dates(self.dated_row_counts)
 
     @shared
     def latest_dates(self) -> DataFrame:
@@ -170,7 +178,7 @@ class FeedRun:
     def file_sources(self) -> DataFrame:
         # Where the dates of all files are known already, those of some aren't read again.
         known = "file_dates" in self.__dict__
-        dates = self.file_dates if known else self.over_files(coverage.content_files(self.feeds, self.manifest)).file_dates
+        dates = self.file_dates if known else self.over_daily_files().file_dates
         return coverage.file_sources(self.feeds, self.manifest, dates)
 
     def use_file_sources(self, sources: DataFrame) -> None:
@@ -193,6 +201,21 @@ class FeedRun:
     def missing(self) -> DataFrame:
         return coverage.missing_dates(self.feeds, self.inventory, self.config.cutoff, self.config.as_of)
 
+    @cached_property
+    def unit_days(self) -> DataFrame:
+        return units.unit_days(self.feeds, self.manifest, self.config.cutoff, self.config.as_of)
+
+    @shared
+    def rejects(self) -> DataFrame:
+        """Every rejected row, file and link with its source and reason."""
+        files = self.stored(rejects.checked_files(self.manifest, self.feeds), "checked-files")
+        some, inbox = self.over_files(files), self.restated
+        return (
+            rejects.rejected_rows(files, rf.invalid_date_split(some.rows), inbox.ingest[1])
+            .unionByName(rejects.rejected_files(files, some.headers, inbox.classified, some.file_dates))
+            .unionByName(rejects.rejected_links(self.recovery_routes))
+        )
+
     # ---- ledger and audit ----------------------------------------------------------
     @cached_property
     def ledger_writes(self) -> DataFrame:

@@ -184,30 +184,18 @@ def invalid_date_split(rows: DataFrame) -> DataFrame:
     return rows.select("path", "sheet", "line_no", "data_date", reason.alias("reason"))
 
 
-def rejected_files(headers: DataFrame, rows: DataFrame) -> DataFrame:
-    """Whole files that cannot be dated: no date column, or no dated row."""
-    dated = rows.groupBy("path", "sheet").agg(F.count("data_date").alias("dated"))
-    return (
-        headers.join(dated, ["path", "sheet"], "left")
-        .select(
-            "path", "sheet",
-            F.when(F.col("header_line_no").isNull(), "no_date_column")
-            .when(F.coalesce("dated", F.lit(0)) == 0, "no_dated_row")
-            .alias("reason"),
-        )
-        .filter(F.col("reason").isNotNull())
-    )
+def dated_row_counts(rows: DataFrame) -> DataFrame:
+    """Rows of each file by business date (``path, data_date, n``); rows without a date count as 0.
 
-
-def file_dates(rows: DataFrame) -> DataFrame:
-    """Distinct (path, data_date) over dated rows.
-
-    The null test is on the aggregate (a group of null dates counts none), not a
-    filter on ``data_date``: the optimizer would push such a filter below the
+    Filter on the count once it is stored, not on ``data_date``: the optimizer would push that filter below the
     projections and inline the whole date expression into it once per reference.
     """
-    groups = rows.groupBy("path", "data_date").agg(F.count("data_date").alias("_n"))
-    return groups.filter(F.col("_n") > 0).select("path", "data_date")
+    return rows.groupBy("path", "data_date").agg(F.count("data_date").alias("n"))
+
+
+def file_dates(counts: DataFrame) -> DataFrame:
+    """Distinct (path, data_date) over dated rows."""
+    return counts.filter(F.col("n") > 0).select("path", "data_date")
 
 
 def file_latest_date(lines: DataFrame, dates: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "fetch_log": FETCH_LOG,
     "landed_files": LANDED_FILES,
     "report_lines": REPORT_LINES,
+    "history_lines": REPORT_LINES,
     "closing_history": CLOSING_HISTORY,
     "appointment_history": APPOINTMENT_HISTORY,
 }
@@ -121,6 +122,10 @@ class Tables:
     def report_lines(self) -> DataFrame:
         return self._read("report_lines")
 
+    @cached_property
+    def history_lines(self) -> DataFrame:
+        return self._read("history_lines")
+
     @cached_property
     def closing_history(self) -> DataFrame:
         return self._read("closing_history")
