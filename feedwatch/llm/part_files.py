@@ -10,6 +10,17 @@ from __future__ import annotations
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+
+#: Tasks that a listing is dealt to at most.
+TASKS = 20_000
+
+
+def spread(listing: DataFrame) -> DataFrame:
+    """Deal the rows of a listing of files evenly to tasks, one each while there are tasks. Without a given number,
+    Spark would put the few names into one partition, and one task would read all files."""
+    return listing.repartition(min(TASKS, max(1, listing.count())))
 
 
 def create_part(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedwatch.llm import id_coder
-from feedwatch.llm.part_files import create_part, open_part
+from feedwatch.llm.part_files import create_part, open_part, spread
 
 MAGIC = b"TIDS0001"
 #: Texts are tokenized together until they hold so many bytes.
@@ -79,11 +79,18 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     for whole texts without added special tokens. Nulls are empty."""
     texts = texts.cast(pa.string()).fill_null("")
     if splits_at_blanks(path):
-        # Names of special tokens are matched before a text is lower-cased. A capital I with a dot becomes
-        # two characters in the tokenizer, but one in Arrow.
-        special = pc.match_substring_regex(texts, r"<\||\x{130}").to_numpy(zero_copy_only=False)
-        if not special.any():
-            return _by_word(texts, path)
+        # Names of special tokens are matched before a text is lower-cased. The tokenizer composes letters and
+        # marks before it lower-cases, Arrow doesn't, and a capital I with a dot becomes two characters there.
+        special = pc.match_substring_regex(texts, r"<\||\x{130}|\pM")
+        ids, sizes = _by_word(pc.if_else(special, "", texts), path)
+        rows = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+        if len(rows):
+            ends = np.cumsum(sizes)[rows]
+            whole = [np.array(x, dtype=ids.dtype) for x in _ids(_tokenizer(path), texts.take(pa.array(rows)).to_pylist())]
+            ids = np.concatenate([p for pair in zip(np.split(ids, ends), [*whole, ids[:0]], strict=True) for p in pair])
+            sizes = sizes.copy()
+            sizes[rows] = [len(x) for x in whole]
+        return ids, sizes
     lists = _ids(_tokenizer(path), texts.to_pylist())
     return np.fromiter((i for x in lists for i in x), dtype=np.uint32), np.array([len(x) for x in lists], dtype=np.int64)
 
@@ -205,4 +212,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(start + ends[:-1]), packed.cast(pa.binary())], names=["id", "start", "ids"])
                     start += int(ends[-1])
 
-    return placed.repartition("path").mapInArrow(read, f"id {kind}, start long, ids binary")
+    return spread(placed).mapInArrow(read, f"id {kind}, start long, ids binary")

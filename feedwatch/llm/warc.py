@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.llm.part_files import create_part, open_part
+from feedwatch.llm.part_files import create_part, open_part, spread
 
 #: Payloads from this size on are stored once; later copies refer to the first.
 SHARED_BYTES = 100
@@ -172,4 +172,4 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
         columns = zip(*records, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(c, types.get(n, pa.string())) for n, c in zip(names, columns, strict=True)], names=names)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORDS)
+    return spread(ranges).mapInArrow(read, _RECORDS)

@@ -113,11 +113,20 @@ def test_token_files(spark, texts):
         start += len(want)
 
 
-def test_token_ids_of_a_dotted_capital_i():
+def test_files_are_read_by_many_tasks(spark):
+    docs = spark.createDataFrame([(i, prose(20)) for i in range(4000)], "doc_id long, text string").repartition(8)
+    files = token_files.write_token_files(docs, new_work_dir(spark, "ids"), jobs.word_tokenizer(), 2)
+    read = token_files.read_token_files(files)
+    assert read.select(F.spark_partition_id()).distinct().count() == files.count()
+    archives = warc.write_archives(spark.createDataFrame([(i, "u", prose(50)) for i in range(500)], "page_id long, url string, html string"), new_work_dir(spark, "warc"))
+    assert warc.read_archives(archives, range_bytes=5000).select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_token_ids_of_letters_that_change_with_their_marks():
     path = jobs.word_tokenizer()
-    texts = ["\u0130stanbul is large", "plain words", "D\u0130YARBAKIR"]
+    texts = ["\u0130stanbul is large", "plain words", "D\u0130YARBAKIR", "H\u0331anukkah T\u0308 and", None, "", "more, words.", "\u0399\u0308\u0301 A\u0301"]
     ids, sizes = token_files.token_ids(pa.array(texts), path)
-    want = [token_files.Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    want = [token_files.Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts]
     assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
 
 
