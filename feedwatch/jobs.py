@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.config import DEFAULT, RunConfig, new_work_dir
-from feedwatch.operators import audit, classify, coverage, links, monitoring, recovery, rejects, restatement, routing, units
+from feedwatch.operators import audit, classify, coverage, links, monitoring, month_close, recovery, rejects, restatement, routing, units
 from feedwatch.plans import inventory
 from feedwatch.plans.context import FeedRun
 from feedwatch.sources import ledger, listings, mail, workbooks
@@ -337,6 +337,25 @@ def incomplete_days(spark: SparkSession, base: str, config: RunConfig = DEFAULT)
     return units.incomplete_days(r.coverage, r.dated_row_counts, r.feeds)
 
 
+def gap_causes(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Why each date of a daily feed is missing: whether to retry, recover or ask for the report again."""
+    r = _run(spark, base, config)
+    dated = r.dated  # first, since the inventory then takes its dates from there
+    return audit.gap_causes(r.missing, dated, r.fetched, r.expiry, r.recovered)
+
+
+def close_month(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Rows of landed daily files that closing history lacks for closed months. The daily rows with their rejects, and
+    the files that history makes redundant once it has these rows, are written to the work folder."""
+    r = _run(spark, base, config)
+    files = r.stored(month_close.daily_files(r.manifest), "daily-files")
+    some = r.over_files(files)
+    rows = r.stored(month_close.daily_rows(files, some.lines, some.dialect, some.headers, some.rows), "daily-rows")
+    moved = r.stored(month_close.rows_to_move(rows, r.t.closing_history, config.as_of), "closed-month")
+    r.stored(month_close.redundant_files(rows, r.t.closing_history.unionByName(moved)), "redundant-files")
+    return moved
+
+
 def quarantine_report(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Everything the jobs reject, counted by stage, source and reason. The rejects themselves are written to the
     work folder."""

@@ -179,3 +179,26 @@ def pending_report(sla: DataFrame, staleness: DataFrame, missing: DataFrame, sum
         "feed", F.lit("stale").alias("kind"), F.array().cast("array<date>").alias("missing"), "days_since", "last_date"
     )
     return late_daily.unionByName(stale).join(latest.select("feed", F.col("url").alias("latest_url")), "feed", "left")
+
+
+def gap_causes(missing: DataFrame, dated: DataFrame, fetched: DataFrame, expiry: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Why each date of a daily feed is missing.
+
+    'recoverable': a re-sent file fills it; 'not_sent': no link is dated so; 'file_lost': a link's file was fetched;
+    'retry': a link still works; 'expired': none does.
+    """
+    links = (
+        dated.select("feed", F.col("ref_date").alias("missing_date"), "url").distinct()
+        .join(fetched.filter("ok").select("url", F.lit(True).alias("ok")), "url", "left")
+        .join(expiry.filter("expired").select("url", "expired"), "url", "left")
+        .groupBy("feed", "missing_date").agg(
+            F.count("*").alias("link_count"), F.count_if(F.col("expired").isNull()).alias("live_links"), F.count("ok").alias("fetched"))
+    )
+    filled = recovered.filter("status = 'recovered'").select("feed", F.col("ref_date").alias("missing_date"), F.lit(True).alias("filled")).distinct()
+    links_of, live = F.coalesce("link_count", F.lit(0)), F.coalesce("live_links", F.lit(0))
+    cause = (
+        F.when(F.col("filled"), "recoverable").when(links_of == 0, "not_sent").when(F.col("fetched") > 0, "file_lost")
+        .when(live > 0, "retry").otherwise("expired")
+    )
+    return missing.join(links, ["feed", "missing_date"], "left").join(filled, ["feed", "missing_date"], "left").select(
+        "feed", "missing_date", links_of.alias("link_count"), live.alias("live_links"), cause.alias("cause"))

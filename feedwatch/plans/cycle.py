@@ -25,7 +25,7 @@ def consolidate(run: FeedRun, history_dest: str, export_dest: str) -> DataFrame:
     if not path_exists(run.spark, f"{history_dest}/_SUCCESS"):
         sinks.publish_history(run.t.closing_history, history_dest)
     sinks.history_write(run.spark, run.counted, history_dest)
-    sinks.write_open_month_exports(run.batch, run.exports, export_dest)
+    sinks.write_open_month_exports(run.batch, run.exports, run.restated.dialect, export_dest)
     return run.restatement_summary
 
 

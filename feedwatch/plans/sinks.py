@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,24 +140,33 @@ def export_inventory_json(export: DataFrame, dest: str, updated_at: datetime) ->
     )
 
 
-def write_open_month_exports(batch: DataFrame, exports: DataFrame, dest: str, delimiter: str = ";") -> None:
-    """One UTF-8 CSV with header per (feed, month), under a folder named by the export file name."""
-    rows = batch.filter(F.col("data_date").isNotNull()).withColumn("month", F.trunc("data_date", "month")).drop("file_name")
-    named = rows.join(exports.select("feed", "month", "file_name"), ["feed", "month"])
-
-    def quoted(c):
-        text = F.coalesce(c, F.lit(""))
-        return F.when(text.rlike(f'["\\r\\n{delimiter}]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+def write_open_month_exports(batch: DataFrame, exports: DataFrame, dialect: DataFrame, dest: str) -> None:
+    """One UTF-8 CSV with header per (feed, month), under a folder named by the export file name.
 
-    def joined(arr):
-        return F.array_join(F.transform(arr, quoted), delimiter)
-
-    body = named.select("file_name", F.lit(1).alias("_o"), "path", "line_no", joined(F.col("cells")).alias("value"))
-    # The header of the newest contributing file, as for the files that win a date.
-    head = named.groupBy("file_name").agg(F.max_by("header", F.struct("mtime", "path")).alias("header")).select(
-        "file_name", F.lit(0).alias("_o"), F.lit("").alias("path"), F.lit(-1).cast("bigint").alias("line_no"),
-        joined(F.col("header")).alias("value"),
-    )
+    The newest contributing file gives the delimiter and the first columns. Columns that only other files have come
+    after them, and every row's cells stand under their own names.
+    """
+    rows = batch.filter(F.col("data_date").isNotNull()).withColumn("month", F.trunc("data_date", "month")).drop("file_name")
+    named = rows.join(exports.select("feed", "month", "file_name"), ["feed", "month"]).withColumn("names", _numbered("header"))
+    files = named.groupBy("file_name", "path").agg(F.first("names").alias("names"), F.max("mtime").alias("mtime")).join(dialect.select("path", "load_delimiter"), "path")
+    newest = F.reverse(F.sort_array(F.collect_list(F.struct("mtime", "path", "load_delimiter", "names"))))
+    # One row for each export, with the columns of all its files.
+    heads = files.groupBy("file_name").agg(newest.alias("files")).select(
+        "file_name", F.get("files", F.lit(0))["load_delimiter"].alias("delimiter"),
+        F.array_distinct(F.flatten(F.transform("files", lambda f: f["names"]))).alias("columns"))
+
+    def line(cells):
+        def quoted(c):
+            text = F.coalesce(c, F.lit(""))
+            special = (F.instr(text, F.col("delimiter")) > 0) | text.rlike('["\\r\\n]')
+            return F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+        return F.call_function("array_join", F.transform(cells, quoted), F.col("delimiter"))
+
+    placed = F.transform("columns", lambda c: F.get("cells", (F.array_position("names", c) - 1).cast("int")))
+    body = named.join(heads, "file_name").select("file_name", F.lit(1).alias("_o"), "path", "line_no", line(placed).alias("value"))
+    head = heads.select("file_name", F.lit(0).alias("_o"), F.lit("").alias("path"), F.lit(-1).cast("bigint").alias("line_no"),
+                        line(F.transform("columns", lambda c: c["name"])).alias("value"))
     (
         head.unionByName(body)
         .repartition("file_name")
@@ -167,6 +176,12 @@ def write_open_month_exports(batch: DataFrame, exports: DataFrame, dest: str, de
     )
 
 
+def _numbered(header: str) -> Column:
+    """Header names with how often each stood further left, so that columns of one name stay apart."""
+    names = F.transform(header, lambda h: F.trim(F.coalesce(h, F.lit(""))))
+    return F.transform(names, lambda h, i: F.struct(h.alias("name"), F.size(F.filter(F.slice(names, F.lit(1), i), lambda x: x == h)).alias("nth")))
+
+
 def write_audit_tables(run: FeedRun, dest: str) -> None:
     """KPI, detail and pending tables of the audit."""
     audit.report_kpis(run.t.ledger_records, run.sla, run.staleness).write.mode("overwrite").parquet(f"{dest}/kpis")
