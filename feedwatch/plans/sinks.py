@@ -169,7 +169,9 @@ def write_open_month_exports(batch: DataFrame, exports: DataFrame, dialect: Data
                         line(F.transform("columns", lambda c: c["name"])).alias("value"))
     (
         head.unionByName(body)
-        .repartition("file_name")
+        # By range: both sides are hashed by file name already, and Spark would leave out a second hashing, though a
+        # union doesn't bring them together. The header then lands in a file of its own.
+        .repartitionByRange("file_name")
         .sortWithinPartitions("file_name", "_o", "path", "line_no")
         .select("file_name", "value")
         .write.mode("overwrite").partitionBy("file_name").text(dest)
