@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.config import DEFAULT, RunConfig, new_work_dir
-from feedwatch.operators import audit, classify, coverage, links, monitoring, month_close, recovery, rejects, restatement, routing, units
+from feedwatch.operators import audit, classify, coverage, links, monitoring, month_close, other_histories, recovery
+from feedwatch.operators import rejects, restatement, routing, units
 from feedwatch.plans import inventory
 from feedwatch.plans.context import FeedRun
 from feedwatch.sources import ledger, listings, mail, workbooks
@@ -344,18 +345,53 @@ def gap_causes(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> D
     return audit.gap_causes(r.missing, dated, r.fetched, r.expiry, r.recovered)
 
 
+def _daily_closing_rows(r: FeedRun) -> DataFrame:
+    files = r.stored(month_close.daily_files(r.manifest), "daily-files")
+    some = r.over_files(files)
+    return r.stored(month_close.daily_rows(files, some.lines, some.dialect, some.headers, some.rows), "daily-rows")
+
+
 def close_month(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Rows of landed daily files that closing history lacks for closed months. The daily rows with their rejects, and
     the files that history makes redundant once it has these rows, are written to the work folder."""
     r = _run(spark, base, config)
-    files = r.stored(month_close.daily_files(r.manifest), "daily-files")
-    some = r.over_files(files)
-    rows = r.stored(month_close.daily_rows(files, some.lines, some.dialect, some.headers, some.rows), "daily-rows")
+    rows = _daily_closing_rows(r)
     moved = r.stored(month_close.rows_to_move(rows, r.t.closing_history, config.as_of), "closed-month")
     r.stored(month_close.redundant_files(rows, r.t.closing_history.unionByName(moved)), "redundant-files")
     return moved
 
 
+def reporting_totals(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Daily rows and amount of closed accounts, over history and daily files, each date counted from one of them."""
+    r = _run(spark, base, config)
+    return month_close.reporting_totals(_daily_closing_rows(r), r.t.closing_history)
+
+
+def update_appointments(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """The appointment history after restated exports and closed months' daily files. It is written to the work folder,
+    and so are the rows that can't enter it."""
+    r = _run(spark, base, config)
+    files = r.stored(month_close.daily_files(r.manifest, [classify.APPOINTMENTS]), "appointment-files")
+    some = r.over_files(files)
+    daily = r.stored(month_close.daily_cells(files, some.lines, some.dialect, some.headers, some.rows), "appointment-rows")
+    rejects = other_histories.rejected_batch_rows(r.batch, r.restated.ingest[1], r.restated.classified, classify.APPOINTMENTS)
+    r.stored(rejects.unionByName(daily.filter("reject IS NOT NULL").select("path", "line_no", "reject")), "rejected-appointments")
+    history = r.t.appointment_history
+    dates = r.stored(other_histories.written_dates(history), "appointment-dates")
+    return r.stored(other_histories.update_appointments(history, dates, r.batch, daily, config.as_of), "appointment-history")
+
+
+def expense_history(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
+    """Expenses of the history workbooks and restated exports. The history is written to the work folder, and so is the
+    number of undated rows of each file."""
+    r = _run(spark, base, config)
+    books = r.stored(workbooks.first_sheet_rows(r.t.history_lines, r.listing, r.feeds.filter(F.col("feed") == classify.EXPENSES)), "expense-workbooks")
+    expenses = r.stored(other_histories.expense_history(books, r.batch, config.as_of), "expense-history")
+    undated = books.select("path", "data_date").unionByName(r.batch.filter(F.col("feed") == classify.EXPENSES).select("path", "data_date"))
+    r.stored(undated.filter("data_date IS NULL").groupBy("path").agg(F.count("*").alias("undated_rows")), "undated-expenses")
+    return expenses
+
+
 def quarantine_report(spark: SparkSession, base: str, config: RunConfig = DEFAULT) -> DataFrame:
     """Everything the jobs reject, counted by stage, source and reason. The rejects themselves are written to the
     work folder."""

@@ -189,19 +189,25 @@ def restated_file_ledger(summary: DataFrame, routes: DataFrame, exports: DataFra
         "url", F.lit("downloaded").alias("status"), F.col("f.file_name").alias("file_name"))
 
 
-def _number(c: Column) -> Column:
+def amount_value(c: Column) -> Column:
+    """A number whose decimal mark is a comma if it has one; points are then thousands marks."""
     v = strip_ws(c)
     dec = F.when(F.instr(v, ",") > 0, F.replace(F.replace(v, F.lit("."), F.lit("")), F.lit(","), F.lit("."))).otherwise(v)
     return dec.try_cast("double")
 
 
-def closing_fields(header: Column, cells: Column) -> dict[str, Column]:
-    """The closing history's fields from a row's cells, typed, by the header names that each may have."""
+def named_fields(header: Column, cells: Column, headers: dict[str, list[str]]) -> dict[str, Column]:
+    """Fields from a row's cells, by the header names that each may have."""
     names = _header_names(header)
-    picked = {k: cell(names, cells, *v) for k, v in CLOSING_FIELD_HEADERS.items() if k != "closing_at"}
+    return {k: cell(names, cells, *v) for k, v in headers.items()}
+
+
+def closing_fields(header: Column, cells: Column) -> dict[str, Column]:
+    """The closing history's fields from a row's cells, typed."""
+    picked = named_fields(header, cells, {k: v for k, v in CLOSING_FIELD_HEADERS.items() if k != "closing_at"})
     return picked | {
         "professional_id": strip_ws(picked["professional_id"]).try_cast("bigint"),
-        "amount": _number(picked["amount"]),
+        "amount": amount_value(picked["amount"]),
         "quantity": strip_ws(picked["quantity"]).try_cast("int"),
     }
 
@@ -227,8 +233,12 @@ def closed_rows(aligned: DataFrame, as_of: date) -> DataFrame:
 
 
 def counted_batch(aligned: DataFrame, as_of: date) -> DataFrame:
-    """Closed-month batch rows of the file that wins each (feed, date): greatest (mtime, path)."""
-    closed = closed_rows(aligned, as_of)
+    """Closed-month batch rows of the file that wins each (feed, date)."""
+    return winning_rows(closed_rows(aligned, as_of))
+
+
+def winning_rows(closed: DataFrame) -> DataFrame:
+    """Rows of the file that wins each (feed, date): the greatest (mtime, path) that holds it."""
     win = closed.groupBy("feed", "data_date").agg(F.max(F.struct("mtime", "path")).alias("w")).select(
         "feed", "data_date", F.col("w.path").alias("path")
     )

@@ -57,14 +57,18 @@ def with_stored_date(rows: DataFrame) -> DataFrame:
         "date_kind", F.when(F.col("data_date").isNotNull(), F.when(F.col("_serial"), "serial").otherwise("text"))).drop("_serial", "_text_date")
 
 
+def first_sheet_rows(history_lines: DataFrame, listing: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Dated rows of the first sheet of each history workbook of ``feeds``."""
+    first = workbook_ingest(history_lines).filter("first_sheet").select("path", "sheet").distinct()
+    return with_stored_date(sheet_rows(history_lines.join(first, ["path", "sheet"], "left_semi"), listing, feeds))
+
+
 def closing_workbook_rows(history_lines: DataFrame, listing: DataFrame, feeds: DataFrame) -> DataFrame:
     """Closed accounts of the history workbooks in the closing history's columns, each distinct row once.
 
     Only a workbook's first sheet counts. Rows of empty cells are left out; undated rows stay.
     """
-    first = workbook_ingest(history_lines).filter("first_sheet").select("path", "sheet").distinct()
-    closing = feeds.filter(F.col("feed").isin(CLOSING_FEEDS))
-    rows = with_stored_date(sheet_rows(history_lines.join(first, ["path", "sheet"], "left_semi"), listing, closing))
+    rows = first_sheet_rows(history_lines, listing, feeds.filter(F.col("feed").isin(CLOSING_FEEDS)))
     filled = rows.withColumn("cells", F.transform("cells", _filled)).filter(F.exists("cells", lambda c: c.isNotNull()))
     fields = closing_fields(F.col("header"), F.col("cells"))
     return filled.select("feed", F.col("data_date").cast("timestamp_ntz").alias("closing_at"), *[c.alias(k) for k, c in fields.items()],
