@@ -3,10 +3,10 @@
 Vectors are kept in lists around centroids, which are fitted on a bounded sample. The centroids fit in
 memory; a graph of each one's neighbours is searched for those near a vector. A vector near a border
 is stored in every list whose centroid is almost as near as its nearest. A query reads the nearest
-lists, more of them the more lists there are, and its true cosines decide.
+lists, more of them the more lists there are, and on until they hold enough vectors; its true cosines decide.
 
-Equal vectors are stored once, with their smallest ids: no others could be in a result. Long lists are
-split over several tasks, and each task returns only its best for each query.
+Equal vectors are stored once, with their smallest ids: no others could be in a result. Long lists, and
+lists that many queries read, are split over several tasks, and each task returns only its best for each query.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ STORE_RATIO, READ_RATIO = 1.05, 1.3
 COPIES = 4
 #: Neighbours of a centroid in the graph, and the width of the search.
 EDGES, BEAM = 24, 32
-#: Most vectors of a list in one task.
+#: About so many vectors of a list, and as many queries, are in one task.
 PART = 8192
 
 
@@ -45,10 +45,11 @@ class Centroids:
     points: np.ndarray
     edges: np.ndarray
 
-    def near(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Centroids near each unit vector, nearest first, and their distances: a beam search that
-        starts from evenly spaced centroids and ends when no neighbour is nearer."""
-        n, width = len(self.points), min(BEAM, len(self.points))
+    def near(self, x: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` centroids near each unit vector, nearest first, and their distances: a beam search
+        that starts from evenly spaced centroids and ends when no neighbour is nearer."""
+        n = len(self.points)
+        width = min(width, n)
         beam = np.tile(np.linspace(0, n - 1, width).astype(int), (len(x), 1))
         likeness = x @ self.points[beam[0]].T
         rows, open_rows = np.arange(len(x))[:, None], np.arange(len(x))
@@ -71,12 +72,6 @@ class Centroids:
         order = np.argsort(-likeness, axis=1)
         return beam[rows, order], np.sqrt(np.maximum(2 - 2 * likeness[rows, order], 0))
 
-    def nearest(self, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest centroids of each unit vector among all, nearest first, and their distances."""
-        likeness = x @ self.points.T
-        lists = np.argsort(-likeness, axis=1, kind="stable")[:, :count]
-        return lists, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(likeness, lists, 1), 0))
-
 
 def lists_read(count: int) -> int:
     """How many of ``count`` lists a query reads at most."""
@@ -111,8 +106,9 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _listed(vectors: DataFrame, shared, ratio: float, most: int) -> DataFrame:
-    """A row for each list that a vector belongs to or reads."""
+def _listed(vectors: DataFrame, shared, ratio: float, most: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """A row for each list that a vector belongs to or reads: those within ``ratio``, and farther ones until
+    lists of the given ``sizes`` hold ``least`` rows."""
 
     step = max(1, min(512, (1 << 14) // most))
 
@@ -121,9 +117,11 @@ def _listed(vectors: DataFrame, shared, ratio: float, most: int) -> DataFrame:
             for first in range(0, len(whole), step):
                 batch = whole.slice(first, step)
                 x = _unit(_matrix(batch.column(1)))
-                lists, distance = shared.value.near(x) if most <= COPIES else shared.value.nearest(x, most)
+                lists, distance = shared.value.near(x, max(BEAM, most))
                 taken = distance <= distance[:, :1] * ratio + 1e-6
                 taken[:, most:] = False
+                if sizes is not None:
+                    taken |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < least
                 row, place = np.nonzero(taken)
                 part = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists[row, place].astype(np.int32))], names=[*part.schema.names, "list"])
@@ -192,12 +190,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     asked = written(asked.select("id", "same"), "queries")
     asking = stored.join(asked.select(F.col("same").alias("id")).distinct(), "id", "left_semi")
     postings = written(_listed(stored, shared, STORE_RATIO, COPIES), "postings")
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    left = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    right = _listed(asking, shared, READ_RATIO, lists_read(len(centroids.points))).join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    held = postings.groupBy("list").agg(F.count("*").alias("n")).toPandas()  # a row for each centroid at most
+    sizes = np.zeros(len(centroids.points), dtype=np.int64)
+    sizes[held["list"]] = held["n"]
+    # A vector is in COPIES lists at most, so that many rows hold k + 1 different vectors.
+    reads = _listed(asking, shared, READ_RATIO, lists_read(len(sizes)), sizes, COPIES * (k + 1))
+    split = F.ceil(F.count("*") / PART).cast("int")
+    parts = written(postings.groupBy("list").agg(split.alias("parts")).join(reads.groupBy("list").agg(split.alias("shares")), "list"), "list-parts")
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one of its side's parts, and there to every part of the other side."""
+        return rows.join(parts, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    task = ["list", "parts", "shares"]
     best = (
-        left.select("list", "part", "id", "v", "ids").groupBy("list", "part")
-        .cogroup(right.select("list", "part", "id", "v").groupBy("list", "part"))
+        spread(postings, "parts", "shares").select(*task, "id", "v", "ids").groupBy(*task)
+        .cogroup(spread(reads, "shares", "parts").select(*task, "id", "v").groupBy(*task))
         .applyInPandas(_best(k + 1), "query long, found long, score double")
         .groupBy("query", "found").agg(F.max("score").alias("score"))
     )

@@ -169,6 +169,18 @@ def test_nearest_vectors_among_many_lists(spark):
     assert np.mean([len(got[q * 800] & set(best[q])) / 5 for q in range(200)]) > 0.9
 
 
+def test_queries_read_on_until_lists_hold_enough_vectors(spark, monkeypatch):
+    """One vector far from all others is alone in its list; and lists are split by vectors and by queries."""
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 20)
+    monkeypatch.setattr(vector_search, "READ_RATIO", 1.0)
+    monkeypatch.setattr(vector_search, "PART", 16)
+    x = np.random.default_rng(6).normal(size=(400, 6)) * 0.1 + np.eye(6)[0]
+    x[0] = -np.eye(6)[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(df, df).toPandas()
+    assert len(got) == 400 * 5 and not got.duplicated(["query_id", "id"]).any() and (got.query_id != got.id).all()
+
+
 def test_language_and_quality(spark):
     kinds = {"xx": "abcde", "yy": "fghij"}
     make = lambda letters: " ".join("".join(RNG.choice(list(letters), 5)) for _ in range(40))
