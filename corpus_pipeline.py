@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. :func:`run` writes every result as
 Parquet to the shared work folder, and the next stage reads it from there; so a lost executor repeats
-one stage's tasks at most. All stages but the last return the columns of ``documents``.
+one stage's tasks at most. All stages but the last return the columns of ``documents``. An empty table
+gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -18,28 +19,33 @@ from feedwatch.llm.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is in no language that the labelled ones teach."""
+    """Drop documents whose text is in no language that the labelled ones teach, or null, or without a letter.
+    Repeated rows stay."""
     model = language_id.train(docs)
     return language_id.known_languages(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one of rows that repeat an id and a text. Documents
+    without words or without an id all stay."""
     return near_dedup.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a window of a benchmark item."""
+    """Drop documents that contain a window of a benchmark item. Null texts and items contain none, and repeated
+    rows stay or go together."""
     return decontaminate.without_benchmark_text(docs, read_table(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents as often as the weight of their source asks."""
+    """Repeat documents as often as the weight of their source asks, each at least once. A null source is one like
+    any other."""
     return mixing.mix_sources(docs).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write all documents as token ids; where each one stands, and how long it is."""
+    """Write all documents as token ids; where each one stands, and how long it is. A null text is an empty one,
+    and rows that repeat an id are all written."""
     files = token_files.write_token_files(docs, new_work_dir(spark, "training-ids"), jobs.word_tokenizer(), jobs.END_OF_DOCUMENT)
     return token_files.read_token_files(files).select(
         F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
