@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from feedwatch.operators import classify
 from feedwatch.sources import report_files as rf
 
 LINES = "path string, sheet string, line_no long, line binary"
@@ -43,3 +44,14 @@ def unlimited_windows(df) -> list[str]:
 
 def test_dialects_need_only_the_heads_of_files(lines):
     assert not unlimited_windows(rf.csv_dialect_profile(lines))
+
+
+def test_classifying_needs_only_the_heads_of_files(spark, lines):
+    item = b"Item do Fechamento de Contas;Valor"
+    more = spark.createDataFrame(
+        file("package", [item, b"x;1", b"Pacote A;1", b"Produto B;1"]) + file("stopped", [item, b"x;1", b" ", b"Produto B;1"])
+        + file("stock", [b"Estoque;Posicao", b"1;2"]) + file("101st", [item, *[b"x;1"] * 100, b"Produto B;1"]), LINES)
+    paths = more.select("path", "path").distinct().toDF("path", "file_name")
+    found = classify.classify_by_name_or_content(paths, lines.union(more))
+    assert not unlimited_windows(found)
+    assert {r.path: r.feed for r in found.collect()} == {"package": classify.PACKAGES, "stopped": None, "stock": classify.DAILY_STOCK, "101st": None}
