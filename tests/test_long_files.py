@@ -1,11 +1,15 @@
 """Files of any length: where a file's first ';' stands, and that no task sorts a whole file to find it."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwatch.operators import classify
+from feedwatch.plans.context import FeedRun
 from feedwatch.sources import report_files as rf
+from feedwatch.sources.tables import SCHEMAS, Tables
 
 LINES = "path string, sheet string, line_no long, line binary"
 
@@ -55,3 +59,15 @@ def test_classifying_needs_only_the_heads_of_files(spark, lines):
     found = classify.classify_by_name_or_content(paths, lines.union(more))
     assert not unlimited_windows(found)
     assert {r.path: r.feed for r in found.collect()} == {"package": classify.PACKAGES, "stopped": None, "stock": classify.DAILY_STOCK, "101st": None}
+
+
+def test_lines_of_a_long_restated_file_are_dealt_out(spark):
+    path, at = "/landing/historico/long.csv", dt.datetime(2026, 6, 10, 6)
+    # Made-up text that doesn't compress, all of it in one partition.
+    text = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(i)), 256) for i in "abcd"])
+    lines = spark.range(0, 40_000, 1, 1).select(F.lit(path).alias("path"), F.lit("").alias("sheet"), F.col("id").alias("line_no"), text.cast("binary").alias("line"))
+    listing = spark.createDataFrame([(at, None, path, "long.csv", at, 9, False)], SCHEMAS["landed_files"])
+    run = FeedRun(spark, "", tables=Tables(spark, "").replaced(report_lines=lines, landed_files=listing))
+    parts = [r["count"] for r in run.restated.lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 40_000
+    assert max(parts) <= 20_000
